@@ -15,9 +15,17 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobtide import functions as J
-from jobtide.schemas import RECORD_FIELDS, SILVER_COLUMNS
+from jobtide.schemas import RAW_RECORD, RECORD_FIELDS, SILVER_COLUMNS
+
+# A posting's winning raw sighting: its key, the raw record, the parsed time.
+WINNERS = T.StructType(
+    [T.StructField("job_id", T.StringType(), True)]
+    + list(RAW_RECORD.fields)
+    + [T.StructField("scraped_ts", T.TimestampType(), True)]
+)
 
 # Raw payload columns that break ties between sightings with the same time.
 TIE_BREAK_COLUMNS = ["title", "company", "location", "job_url", "category", "functional_area_id"]

@@ -18,7 +18,7 @@ from jobtide.schemas import BRONZE, RECORD_FIELDS
 PARTITION_COLUMNS = ["_ingestion_date", "source"]
 
 
-def conform_bronze(records: DataFrame) -> DataFrame:
+def conform_bronze(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """The nine record fields as strings, in schema order; missing fields are NULL.
 
     Rows without ``source`` or ``source_job_id`` fail the job: file readers do
@@ -27,13 +27,14 @@ def conform_bronze(records: DataFrame) -> DataFrame:
     present = set(records.columns)
     cols = [F.col(c).cast("string").alias(c) if c in present else F.lit(None).cast("string").alias(c)
             for c in RECORD_FIELDS]
-    checked = records.select(*cols)
+    checked = records.select(*cols, *(extra or []))
     bad = F.col("source").isNull() | F.col("source_job_id").isNull()
     return checked.filter(F.when(bad, F.raise_error(F.lit("record without source or source_job_id")))
                           .otherwise(F.lit(True)))
 
 
-def _clock(now) -> Column:
+def clock(now) -> Column:
+    """The run's clock: the query's current time, or a fixed ``now``."""
     if now is None:
         return F.current_timestamp()
     if isinstance(now, (dt.datetime, dt.date)):
@@ -43,7 +44,7 @@ def _clock(now) -> Column:
 
 def stamp_ingestion(records: DataFrame, run_date: str, now=None) -> DataFrame:
     """Add ``_ingested_at`` (one clock value for the run) and ``_ingestion_date``."""
-    return records.withColumns({"_ingested_at": _clock(now), "_ingestion_date": F.lit(run_date)})
+    return records.withColumns({"_ingested_at": clock(now), "_ingestion_date": F.lit(run_date)})
 
 
 def write_bronze(df: DataFrame, path: str, mode: str = "overwrite") -> None:
