@@ -11,7 +11,8 @@ and white space are spelled out:
 * ``S``: Unicode white space plus the separators U+001C..U+001F.
 
 Patterns start with ``(?U)`` for Unicode-aware classes and ``(?d)`` so that
-only ``\\n`` ends a line.
+only ``\\n`` ends a line. Matching is case-sensitive on the lower-cased
+text except for urgency tails and legal forms, which ignore case.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ W = r"[\p{L}\p{N}_]"
 L = rf"(?<!{W})"
 R = rf"(?!{W})"
 S = r"[\s\x1c-\x1f]"
-FLAGS = "(?Udiu)"
+# Unicode classes, '\n'-only line ends; the case-insensitive variant is used
+# only where the rules ignore case (urgency tails and legal forms).
+FLAGS = "(?Ud)"
+CI_FLAGS = "(?Udiu)"
 
 
 def _c(col) -> Column:
@@ -67,7 +71,7 @@ def normalize_title(col, compat: bool = False,
     """
     trimmed = trim_spaces(col)
     value = strip_whitespace(F.lower(trimmed))
-    tail = rf"{FLAGS}{S}*[-–]{S}*(?:{'|'.join(escape_literal(w) for w in urgency)}).*$"
+    tail = rf"{CI_FLAGS}{S}*[-–]{S}*(?:{'|'.join(escape_literal(w) for w in urgency)}).*$"
     value = F.regexp_replace(value, tail, "")
     for abbr, word in dotted:
         a = escape_literal(abbr)
@@ -91,7 +95,7 @@ def normalize_company(col, compat: bool = False, patterns=rules.COMPANY_LEGAL_FO
     value = strip_whitespace(F.lower(trimmed))
     for pattern in patterns:
         regex = pattern.format(S=S, L="" if compat else L, R="" if compat else R)
-        value = F.regexp_replace(value, FLAGS + regex, "")
+        value = F.regexp_replace(value, CI_FLAGS + regex, "")
     return _blank_to_null(trimmed, strip_whitespace(value))
 
 
@@ -127,13 +131,23 @@ def skill_pattern(aliases, compat: bool = False) -> str:
     return FLAGS + "(?:" + "|".join(parts) + ")"
 
 
+def _names_skill(lowered: Column, aliases, compat: bool) -> Column:
+    # A plain substring test on each alias runs first: most titles name few
+    # skills, so the word-edge regex only runs where an alias occurs at all.
+    present = None
+    for alias in aliases:
+        cond = lowered.contains(alias)
+        present = cond if present is None else present | cond
+    return present & lowered.rlike(skill_pattern(aliases, compat))
+
+
 def skill_matches(col, skill: str, taxonomy=rules.SKILL_TAXONOMY, compat: bool = False) -> Column:
     """True when the title names ``skill``; NULL titles give NULL."""
     lowered = F.lower(trim_spaces(col))
     aliases = taxonomy.get(skill)
     if not aliases:
         return F.lit(False)
-    return lowered.rlike(skill_pattern(aliases, compat))
+    return _names_skill(lowered, aliases, compat)
 
 
 def extract_skills(col, taxonomy=rules.SKILL_TAXONOMY, compat: bool = False) -> Column:
@@ -143,6 +157,6 @@ def extract_skills(col, taxonomy=rules.SKILL_TAXONOMY, compat: bool = False) ->
     'node.js' names both nodejs and javascript.
     """
     lowered = F.lower(trim_spaces(col))
-    found = [F.when(lowered.rlike(skill_pattern(taxonomy[name], compat)), F.lit(name))
+    found = [F.when(_names_skill(lowered, taxonomy[name], compat), F.lit(name))
              for name in sorted(taxonomy)]
     return F.array_compact(F.array(*found))

@@ -115,7 +115,7 @@ def _dates(start: str, end: str) -> list[str]:
 
 
 def backfill_bronze(spark: SparkSession, files: DataFrame, start_date: str, end_date: str,
-                    bronze_path: str, progress_path: str, dates_per_job: int = 7,
+                    bronze_path: str, progress_path: str, dates_per_job: int = 16,
                     now=None) -> DataFrame:
     """Ingest every landed date in a range, date by date, resumable.
 

@@ -211,8 +211,8 @@ def latest_jobs_for_skill(spark: SparkSession, data_dir: str, skill: str = "pyth
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Constraint violations of the serving tables as they would be loaded."""
-    s = silver(spark, data_dir).persist()
-    skilled = G.with_skills(s)
+    skilled = G.with_skills(silver(spark, data_dir)).persist()
+    s = skilled.drop("skills")
     gold = {
         "dim_skills": G.dim_skills(skilled),
         "job_skills": G.job_skills(skilled),
