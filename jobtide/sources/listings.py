@@ -162,7 +162,20 @@ def parse_pages(pages: DataFrame, table_host: str = rules.TABLE_BOARD_HOST,
         F.when(is_table, F.lit("table")).otherwise(F.lit("card")).alias("layout"),
         "html",
     )
-    return framed.mapInArrow(_parse_batches(table_host, card_host), PARSED_PAGE)
+    return spread(framed).mapInArrow(_parse_batches(table_host, card_host), PARSED_PAGE)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy parsing over the cluster when the scan gives too few tasks.
+
+    Large inputs already arrive in many splits and are left as they are; a
+    small input read as one or two splits (a single row group) is
+    redistributed round-robin to the default parallelism before parsing.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def unnest_listings(parsed: DataFrame) -> DataFrame:
