@@ -201,23 +201,25 @@ def extract_card_listings(pages: DataFrame, host: str = rules.CARD_BOARD_HOST) -
     return unnest_listings(parse_pages(card_pages, card_host=host)).drop("ordinal")
 
 
-def page_cutoff(parsed_cards: DataFrame, max_pages: int = rules.MAX_PAGES) -> DataFrame:
-    """Apply the card board's paging rule to parsed, in-scope card pages.
+def page_cutoff(parsed: DataFrame, max_pages: int = rules.MAX_PAGES) -> DataFrame:
+    """Apply the card board's paging rule to parsed, in-scope pages.
 
     Per (scrape run, category), among pages 1..max_pages: ``e`` is the first
     page without listings and ``f`` the first failed page. A failure before
     any empty page discards the whole group; otherwise pages 1..max_pages
-    before ``e`` are kept. Groups are one run's pages of one category, a
-    handful of rows, so the window's shuffle is spread over runs.
+    before ``e`` are kept. Table-board pages pass through untouched. Groups
+    are one run's pages of one category, a handful of rows, so the window's
+    shuffle is spread over runs.
     """
+    card = F.col("source") == F.lit(rules.CARD_BOARD)
     in_range = (F.col("page") >= 1) & (F.col("page") <= max_pages)
-    group = Window.partitionBy("scraped_at", "category")
-    e = F.min(F.when(in_range & ~F.col("failed") & (F.col("listings") == 0), F.col("page"))).over(group)
-    f = F.min(F.when(in_range & F.col("failed"), F.col("page"))).over(group)
-    marked = parsed_cards.withColumn("_e", e).withColumn("_f", f)
+    group = Window.partitionBy("source", "scraped_at", "category")
+    e = F.min(F.when(card & in_range & ~F.col("failed") & (F.col("listings") == 0), F.col("page"))).over(group)
+    f = F.min(F.when(card & in_range & F.col("failed"), F.col("page"))).over(group)
+    marked = parsed.withColumn("_e", e).withColumn("_f", f)
     discarded = F.col("_f").isNotNull() & (F.col("_e").isNull() | (F.col("_f") < F.col("_e")))
     keep = in_range & ~discarded & (F.col("_e").isNull() | (F.col("page") < F.col("_e")))
-    return marked.filter(keep).drop("_e", "_f")
+    return marked.filter(~card | keep).drop("_e", "_f")
 
 
 def listing_page_cutoff(pages: DataFrame, max_pages: int = rules.MAX_PAGES,
@@ -237,10 +239,7 @@ def kept_pages(pages: DataFrame, max_pages: int = rules.MAX_PAGES,
     records; failed card-board pages are dropped by the cutoff.
     """
     scoped = pages.filter(in_scope(F.col("url"), table_host, card_host, areas, categories))
-    parsed = parse_pages(scoped, table_host, card_host)
-    tables = parsed.filter(F.col("source") == rules.TABLE_BOARD)
-    cards = page_cutoff(parsed.filter(F.col("source") == rules.CARD_BOARD), max_pages)
-    return tables.unionByName(cards)
+    return page_cutoff(parse_pages(scoped, table_host, card_host), max_pages)
 
 
 def landed_records(kept: DataFrame) -> DataFrame:
