@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution coalesces small shuffles
 # and splits skewed partitions at run time, so shuffle partition counts are
@@ -69,3 +69,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy Python work over the cluster when a scan gives too few tasks.
+
+    Large inputs already arrive in many splits and are left as they are; a
+    small input read as one or two splits (a single row group) is
+    redistributed round-robin to the default parallelism first.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from jobtide import rules
 from jobtide.schemas import RECORD_FIELDS
+from jobtide.session import spread
 
 LISTING = T.StructType([
     T.StructField("ordinal", T.LongType(), False),
@@ -165,19 +166,6 @@ def parse_pages(pages: DataFrame, table_host: str = rules.TABLE_BOARD_HOST,
     return spread(framed).mapInArrow(_parse_batches(table_host, card_host), PARSED_PAGE)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread CPU-heavy parsing over the cluster when the scan gives too few tasks.
-
-    Large inputs already arrive in many splits and are left as they are; a
-    small input read as one or two splits (a single row group) is
-    redistributed round-robin to the default parallelism before parsing.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def unnest_listings(parsed: DataFrame) -> DataFrame:
     """One row per extracted record, in page order, with the raw record columns."""
     return (parsed.select("page_id", "source", "functional_area_id", "category", "scraped_at",
