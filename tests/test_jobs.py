@@ -16,6 +16,7 @@ from jobtide.sources import bronze as B
 from jobtide.sources import layers as Y
 from jobtide.sources import raw as R
 
+# A made-up record for the test.
 REC = {"source": "vacancynet", "source_job_id": "1", "title": "Dev", "company": "A", "job_url": "u",
        "functional_area_id": "1", "scraped_at": "2024-05-02T02:00:00"}
 
@@ -45,6 +46,7 @@ def test_ingest_valid_rerun_and_invalid(spark, workdir):
     got = B.scan_bronze(spark, path, "2024-05-02")
     assert got.count() == 3 and got.filter(F.col("source_job_id") == "1").count() == 2
     assert B.scan_bronze(spark, path).count() == 4
+    # Made-up, deliberately broken envelopes for the test: truncated JSON and a NULL id.
     for bad in ('{"records": [{"source": "x"', json.dumps({"records": [{"source": "x", "source_job_id": None}]})):
         broken = _files(spark, [("vacancynet/2024-05-04/a.json", _env([REC])),
                                 ("vacancynet/2024-05-04/z.json", bad)])
@@ -55,6 +57,7 @@ def test_ingest_valid_rerun_and_invalid(spark, workdir):
 
 
 def test_backfill_resumes(spark, workdir):
+    # Made-up envelopes for the test; the 2024-05-04 one is deliberately truncated.
     files = _files(spark, [
         ("vacancynet/2024-05-02/a.json", _env([REC])),
         ("vacancynet/2024-05-04/a.json", "{truncated"),
@@ -146,3 +149,17 @@ def test_constraints_count_violations(spark):
     assert got["job_skills.primary_key"] == 1
     assert got["job_skills.job_id.references"] == 2
     assert got["dim_skills.unique"] == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(oracle.rows_of_spark(reports.dedup_latest(spark, data_dir))
+                           + oracle.rows_of_spark(reports.dim_companies(spark, data_dir)))
+        assert oracle.diff(results[0], results[1]) == ([], [])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

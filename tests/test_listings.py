@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from jobtide.sources import listings as L
 from jobtide.sources import markup
 
+# Made-up listing pages for the test.
 TABLE_PAGE = """<table class="wide tb">
   <tr><th>Title</th><th>Company</th><th>Opens</th><th>Closes</th></tr>
   <tr><td><a href="/v.jsp?VacancyID=1001"> Sr. Dev </a></td><td>A &amp; B PLC</td><td></td><td></td></tr>
@@ -25,11 +26,11 @@ CARD_URL = "https://adbazaar.example/en/jobs/"
 
 
 def test_markup_rules():
-    assert markup.table_rows(TABLE_PAGE, "https://www.topjobs.lk") == [
-        (0, "1001", "Sr. Dev", "A & B PLC", "https://www.topjobs.lk/v.jsp?VacancyID=1001")]
-    assert markup.card_rows(CARD_PAGE, "https://ikman.lk") == [
-        (0, "77", "QA Eng", "Negombo", "https://ikman.lk/en/ad/qa-77.html"),
-        (1, "/en/ad/clerk", "SeniorClerk", "", "https://ikman.lk/en/ad/clerk")]
+    assert markup.table_rows(TABLE_PAGE, "https://www.vacancynet.example") == [
+        (0, "1001", "Sr. Dev", "A & B PLC", "https://www.vacancynet.example/v.jsp?VacancyID=1001")]
+    assert markup.card_rows(CARD_PAGE, "https://adbazaar.example") == [
+        (0, "77", "QA Eng", "Negombo", "https://adbazaar.example/en/ad/qa-77.html"),
+        (1, "/en/ad/clerk", "SeniorClerk", "", "https://adbazaar.example/en/ad/clerk")]
 
 
 def test_nested_and_script_text():

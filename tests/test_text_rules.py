@@ -101,9 +101,9 @@ def test_extract_skills(spark, compat):
 
 
 def test_job_id(spark):
-    df = spark.createDataFrame([("topjobs", "1001"), ("topjobs", "")], "s string, i string")
+    df = spark.createDataFrame([("vacancynet", "1001"), ("vacancynet", "")], "s string, i string")
     assert [r[0] for r in df.select(J.job_id("s", "i")).collect()] == [
-        "864fdfcb5b0eadc3977cc50fef08c775", "45f9ff50e670d5c022fb9eb2b320537e"]
+        "867524b6de50bb00204d28f0342945c2", "3eead1fa7b70389795110d3bf9b12a43"]
 
 
 def test_parse_scraped_at(spark):
