@@ -37,6 +37,11 @@ def _check_range(name: str, value: int, low: int, high: int | None = None) -> in
     return value
 
 
+def recent_rows(df: DataFrame, column: str, as_of, days: int) -> DataFrame:
+    """Rows whose ``column`` is at or after 00:00 UTC of ``as_of - days``; NULL times drop out."""
+    return df.filter(F.col(column) >= J.day_floor(as_of, days))
+
+
 def jobs_with_skills(silver: DataFrame, compat: bool = False) -> DataFrame:
     """Every posting with the ascending list of skills its title names ([] when none)."""
     return silver.select(*JOB_VIEW_COLUMNS, J.extract_skills("title", compat=compat).alias("skills"))
@@ -141,7 +146,7 @@ def trending_skills(dim_skills: DataFrame, as_of, days: int = rules.RECENT_DAYS)
     Ties share a rank and leave gaps. The window has no partition key: it
     sees one row per skill of the taxonomy, a bound fixed by the rule set.
     """
-    recent = dim_skills.filter(F.col("last_seen") >= J.day_floor(as_of, days))
+    recent = recent_rows(dim_skills, "last_seen", as_of, days)
     ranked = recent.withColumn(
         "rank", F.rank().over(Window.orderBy(F.col("job_count").desc())).cast("long"))
     return ranked.select(F.col("skill").alias("skill_name"), "job_count", "unique_jobs",
@@ -189,7 +194,7 @@ def skill_trend(demand: DataFrame, skill: str, weeks: int = rules.TREND_WEEKS) -
 
 def jobs_by_district(silver: DataFrame, as_of, days: int = rules.RECENT_DAYS) -> DataFrame:
     """Per district (NULL included) over the last ``days`` days: postings, employers, categories."""
-    recent = silver.filter(F.col("scraped_at") >= J.day_floor(as_of, days))
+    recent = recent_rows(silver, "scraped_at", as_of, days)
     return (recent.groupBy("district")
             .agg(F.count(F.lit(1)).alias("job_count"),
                  F.count_distinct("company_normalized").alias("companies"),

@@ -33,6 +33,18 @@ def conform_bronze(records: DataFrame, extra: list[str] | None = None) -> DataFr
                           .otherwise(F.lit(True)))
 
 
+def union_sources(*frames: DataFrame) -> DataFrame:
+    """Concatenate record frames of different extractors, duplicates kept.
+
+    Columns are matched by name; a column one source lacks is NULL in its
+    rows, so any frame that passes :func:`conform_bronze` can be added.
+    """
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def clock(now) -> Column:
     """The run's clock: the query's current time, or a fixed ``now``."""
     if now is None:

@@ -163,3 +163,10 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
         assert oracle.diff(results[0], results[1]) == ([], [])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_union_sources_fills_missing_columns(spark):
+    a = spark.createDataFrame([("vacancynet", "1", "A")], "source string, source_job_id string, company string")
+    b = spark.createDataFrame([("adbazaar", "2", "Kandy")], "source string, source_job_id string, location string")
+    rows = B.conform_bronze(B.union_sources(a, b)).orderBy("source").collect()
+    assert [(r.source, r.company, r.location) for r in rows] == [("adbazaar", None, "Kandy"), ("vacancynet", "A", None)]
