@@ -18,6 +18,7 @@ piece finds its place in it from its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -39,7 +40,9 @@ from jobtide.llm.store import stored, text_batches
 #: Width of a length class, in parts of a sequence, when patterns are fitted.
 CLASSES = 256
 #: Words whose ids a worker remembers.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
+#: A stop behind anything but a letter or digit, which belongs to the same token run.
+GLUED = re.compile(r"[^\w\s][.,]|[_\u0130][.,]")
 END = b"\x00\x00\x00\x00"
 
 
@@ -59,37 +62,33 @@ class Encoder(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.stems: dict[str, bytes] = {}
         self.model = self.tokenizer.model
         self.symbols = {b: c for c, b in byte_symbols().items()}
 
     def encode(self, text: str) -> bytes:
         if len(self) > CACHED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        text = text.replace("\n", " ")
+        if is_normalized("NFC", text) and not GLUED.search(text):
+            text = text.replace(". ", " . ").replace(", ", " , ")
+        return b"".join(map(self.__getitem__, text.split(" ")))
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(".,;:!?")
-        if stem and stem[-1].lower().isalnum() and is_normalized("NFC", word):
-            capital = "A" <= stem[0] <= "Z"
-            ids = self._ids(stem[0].lower() + stem[1:] if capital else stem) + self._ids(word[len(stem):])
+        if stem != word and stem and stem[-1].lower().isalnum() and is_normalized("NFC", word):
+            ids = self[stem] + self[word[len(stem):]]
+        elif "A" <= word[:1] <= "Z":
+            ids = self[word[0].lower() + word[1:]]
         else:
-            ids = self._ids(word)
+            ids = array("I", self._library_ids(word)).tobytes()
         self[word] = ids
         return ids
 
-    def _ids(self, stem: str) -> bytes:
-        ids = self.stems.get(stem)
-        if ids is None:
-            if len(self.stems) > CACHED_WORDS:
-                self.stems.clear()
-            if stem.isalpha() and stem.islower() and is_normalized("NFC", stem):
-                symbols = stem if stem.isascii() else stem.encode().decode("latin-1").translate(self.symbols)
-                found = [token.id for token in self.model.tokenize(symbols)]
-            else:
-                found = self.tokenizer.encode(stem, add_special_tokens=False).ids
-            self.stems[stem] = ids = array("I", found).tobytes()
-        return ids
+    def _library_ids(self, word: str) -> list[int]:
+        if word.isalpha() and word.islower() and is_normalized("NFC", word):
+            symbols = word if word.isascii() else word.encode().decode("latin-1").translate(self.symbols)
+            return [token.id for token in self.model.tokenize(symbols)]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
 
 _encoders: dict[int, Encoder] = {}
