@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # then an optional offset (Z, +hh, +hhmm, +hh:mm). A date alone is allowed.
 ISO_TIMESTAMP = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$"
+    r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
 )
 
 
@@ -29,7 +29,9 @@ def parse_scraped_at(col) -> Column:
     time zone).
     """
     text = _c(col)
-    return F.when(text.rlike(ISO_TIMESTAMP), text.try_cast("timestamp"))
+    # The cast reads an offset only behind seconds.
+    full = F.regexp_replace(text, r"^(.{10}[T ]\d{2}:\d{2})(?!:)", "$1:00")
+    return F.when(text.rlike(ISO_TIMESTAMP), full.try_cast("timestamp"))
 
 
 def post_date(ts) -> Column:

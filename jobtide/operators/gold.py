@@ -63,13 +63,12 @@ def fact_daily_jobs(silver: DataFrame) -> DataFrame:
                  F.count_distinct("company_normalized").alias("unique_companies")))
 
 
-def dim_companies(silver: DataFrame, max_recent: int | None = None) -> DataFrame:
+def dim_companies(silver: DataFrame) -> DataFrame:
     """Per normalized employer: postings, distinct roles and its postings newest first.
 
     ``recent_jobs`` holds (title, district, scraped_at) for every posting,
     ordered by time descending with NULL times last, then title and district
-    ascending with NULLs first. ``max_recent`` keeps only the newest ones,
-    chosen with a per-employer window before anything is collected.
+    ascending with NULLs first.
     """
     companies = silver.filter(F.col("company_normalized").isNotNull())
     # Sort key: non-NULL times first, then newest first, then title, district.
@@ -80,14 +79,7 @@ def dim_companies(silver: DataFrame, max_recent: int | None = None) -> DataFrame
         F.col("district").alias("district"),
         F.col("scraped_at").alias("scraped_at"),
     )
-    if max_recent is not None:
-        w = Window.partitionBy("company_normalized").orderBy(
-            F.col("scraped_at").desc_nulls_last(), F.col("title").asc_nulls_first(),
-            F.col("district").asc_nulls_first())
-        companies = companies.withColumn("_n", F.row_number().over(w))
-        companies = companies.withColumn("_entry", F.when(F.col("_n") <= max_recent, entry))
-    else:
-        companies = companies.withColumn("_entry", entry)
+    companies = companies.withColumn("_entry", entry)
     out = (companies
            .groupBy("company_normalized")
            .agg(F.count(F.lit(1)).alias("total_jobs"),

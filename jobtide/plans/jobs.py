@@ -28,7 +28,7 @@ from jobtide.sources import jdbc as X
 from jobtide.sources import layers as Y
 from jobtide.sources import listings as L
 from jobtide.sources import raw as R
-from jobtide.session import checkpoint_root
+from jobtide.session import checkpoint_root, metrics, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -39,14 +39,6 @@ COUNT_SCHEMA = T.StructType([
 ])
 
 
-def _observed(obs: Observation, name: str = "rows") -> int:
-    """An observed count; an empty write reports no metrics row, which is 0."""
-    try:
-        return int(obs.get.get(name, 0) or 0)
-    except Exception:
-        return 0
-
-
 # Landing ----------------------------------------------------------------
 
 def land_raw_listings(spark: SparkSession, pages: DataFrame, raw_root: str,
@@ -55,28 +47,32 @@ def land_raw_listings(spark: SparkSession, pages: DataFrame, raw_root: str,
                       card_host: str = rules.CARD_BOARD_HOST) -> int:
     """Extract postings from in-scope stored pages and land them as JSON envelopes.
 
-    Envelopes go to ``<raw_root>/<source>/<YYYY-MM-DD>/<source>_<HHMMSS>_<n>.json``,
-    one or more per board and run; a run without records gets one empty
-    envelope. Returns the number of envelope files landed.
+    Envelopes go to ``<raw_root>/<source>/<YYYY-MM-DD>/``, in one folder for each
+    board and run, which appears there at once. A run landed again takes the
+    place of its earlier landing. A run without records gets one empty
+    envelope; runs without a valid time go to the folder ``undated``. Returns
+    the number of envelopes landed.
     """
     kept = L.kept_pages(pages, max_pages, table_host, card_host).persist()
+    obs = Observation("envelopes")
     try:
         env = R.envelopes(L.landed_records(kept), L.landed_runs(kept), pages_per_envelope)
         ts = J.parse_scraped_at("scraped_at")
-        day = F.coalesce(F.date_format(ts, "yyyy-MM-dd"), F.substring("scraped_at", 1, 10))
-        clock = F.coalesce(F.date_format(ts, "HHmmss"), F.lit("000000"))
         out = env.select(
-            F.col("source").alias("_source"), day.alias("_date"),
-            F.concat_ws("_", "source", clock, F.col("part").cast("string")).alias("_name"),
-            R.envelope_json(env).alias("value"))
+            F.col("source").alias("_source"),
+            F.coalesce(F.date_format(ts, "yyyy-MM-dd"), F.lit("undated")).alias("_date"),
+            # Runs of one second differ in the hash of their full time.
+            F.concat_ws("_", "source", F.date_format(ts, "HHmmss"),
+                        F.substring(F.md5("scraped_at"), 1, 8)).alias("_run"),
+            "source", "scraped_at", "record_count", "records")
         staging = f"{raw_root.rstrip('/')}/_landing-{uuid.uuid4().hex[:12]}"
-        (out.repartition("_source", "_date", "_name")
-            .write.mode("errorifexists")
-            .partitionBy("_source", "_date", "_name")
-            .text(staging))
+        (out.observe(obs, F.count(F.lit(1)).alias("rows")).repartition("_source", "_date", "_run")
+            .write.option("ignoreNullFields", "false").option("maxRecordsPerFile", 1)
+            .partitionBy("_source", "_date", "_run").json(staging))
     finally:
         kept.unpersist()
-    return FS.move_partitioned_files(spark, staging, raw_root, ["_source", "_date", "_name"], ".json")
+    FS.publish_runs(spark, staging, raw_root, ["_source", "_date", "_run"])
+    return metrics(obs).get("rows") or 0
 
 
 # Bronze -----------------------------------------------------------------
@@ -87,19 +83,15 @@ def bronze_rows(files: DataFrame, run_date: str, now=None) -> DataFrame:
     return B.stamp_ingestion(B.conform_bronze(R.unnest_records(parsed)), run_date, now)
 
 
-def ingest_bronze(spark: SparkSession, files: DataFrame, run_date: str, bronze_path: str,
-                  now=None, mode: str = "overwrite") -> int:
-    """Load one date's landed envelopes into bronze, replacing that date's partitions.
+def ingest_bronze(spark: SparkSession, files: DataFrame, run_date: str, bronze_path: str, now=None) -> int:
+    """Load one date's landed envelopes into bronze, replacing that date.
 
     ``files`` is (file_path, body), e.g. from :func:`raw.scan_raw_envelopes`.
     Invalid JSON, or a record without ``source`` or ``source_job_id``, fails
-    the job inside the write, before anything is committed. Returns rows written.
+    the job inside the write, before anything is committed. Without new rows
+    bronze stays as it is. Returns rows written.
     """
-    rows = bronze_rows(files, run_date, now)
-    obs = Observation("ingest")
-    observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
-    B.write_bronze(observed, bronze_path, mode=mode)
-    return _observed(obs)
+    return B.write_bronze(bronze_rows(files, run_date, now), bronze_path)
 
 
 BACKFILL_SCHEMA = T.StructType([
@@ -119,12 +111,13 @@ def backfill_bronze(spark: SparkSession, files: DataFrame, start_date: str, end_
                     now=None) -> DataFrame:
     """Ingest every landed date in a range, date by date, resumable.
 
-    Dates are processed in groups of ``dates_per_job``: one aggregate over
-    the group's files finds each date's status (no files, invalid, or its row
-    count), then one write replaces the partitions of the valid dates only.
-    Finished dates are appended to ``progress_path`` after each group; a
-    restart skips dates already recorded as written. Returns the status of
-    every date in the range.
+    The files of all dates still to do are read and parsed once, into a table
+    partitioned by date. One aggregate finds each date's status (no files,
+    invalid, or its row count). Dates are then written in groups of
+    ``dates_per_job``, each from its own partitions, and recorded in
+    ``progress_path`` after each group. A restart skips dates recorded as
+    written; a group that was written but not recorded is replaced by itself.
+    Returns the status of every date in the range.
     """
     done = set()
     if FS.exists(spark, progress_path):
@@ -132,34 +125,24 @@ def backfill_bronze(spark: SparkSession, files: DataFrame, start_date: str, end_
         done = {r["run_date"] for r in prior.filter(F.col("status") == "written")
                 .select("run_date").distinct().collect()}
     todo = [d for d in _dates(start_date, end_date) if d not in done]
-    dated = files.withColumn("_date", R.file_date(F.col("file_path")))
+    dated = files.withColumn("_date", R.file_date(F.col("file_path"))).filter(F.col("_date").isin(todo))
+    parsed_path = scratch_path(spark, "backfill")
+    parsed = R.parse_envelopes(dated).select("valid", "envelope", "_date")
+    parsed.write.partitionBy("_date").parquet(parsed_path)
+    parsed = spark.read.schema(parsed.schema).parquet(parsed_path)
+    summary = {r["_date"]: r for r in parsed.groupBy("_date").agg(
+        F.bool_and("valid").alias("valid"),
+        F.sum(F.coalesce(F.size("envelope.records"), F.lit(0))).alias("rows")).collect()}
     for i in range(0, len(todo), dates_per_job):
         group = todo[i:i + dates_per_job]
-        parsed = R.parse_envelopes(dated.filter(F.col("_date").isin(group))).persist()
-        try:
-            summary = {r["_date"]: r for r in parsed.groupBy("_date").agg(
-                F.count(F.lit(1)).alias("files"),
-                F.bool_and("valid").alias("valid"),
-                F.sum(F.when(F.col("valid"), F.coalesce(F.size("envelope.records"), F.lit(0)))
-                      .otherwise(0)).alias("rows"),
-            ).collect()}
-            good = [d for d in group if d in summary and summary[d]["valid"]]
-            if good:
-                rows = R.unnest_records(parsed.filter(F.col("_date").isin(good)), extra=["_date"])
-                stamped = (B.conform_bronze(rows, extra=["_date"])
-                           .withColumnRenamed("_date", "_ingestion_date")
-                           .withColumn("_ingested_at", B.clock(now)))
-                B.write_bronze(stamped, bronze_path)
-        finally:
-            parsed.unpersist()
-        statuses = []
-        for d in group:
-            if d not in summary:
-                statuses.append((d, "no_files", 0))
-            elif not summary[d]["valid"]:
-                statuses.append((d, "failed", 0))
-            else:
-                statuses.append((d, "written", int(summary[d]["rows"] or 0)))
+        good = [d for d in group if d in summary and summary[d]["valid"]]
+        if good:
+            rows = R.unnest_records(parsed.filter(F.col("_date").isin(good)), extra=["_date"])
+            B.write_bronze(B.conform_bronze(rows, extra=["_date"]).withColumnRenamed("_date", "_ingestion_date")
+                           .withColumn("_ingested_at", B.clock(now)), bronze_path)
+        statuses = [(d, "no_files", 0) if d not in summary else
+                    (d, "written", int(summary[d]["rows"] or 0)) if summary[d]["valid"] else (d, "failed", 0)
+                    for d in group]
         spark.createDataFrame(statuses, BACKFILL_SCHEMA).write.mode("append").parquet(progress_path)
     progress = spark.read.schema(BACKFILL_SCHEMA).parquet(progress_path)
     in_range = progress.filter(F.col("run_date").between(start_date, end_date))
@@ -190,9 +173,9 @@ def build_silver(spark: SparkSession, bronze: DataFrame, silver_path: str, date:
     winners = _materialize(spark, winners)
     obs = Observation("silver")
     silver = S.silver_from_winners(winners, now=now).observe(obs, F.count(F.lit(1)).alias("rows"))
-    Y.write_silver(silver, silver_path, replace=True)
+    Y.write_silver(silver, silver_path)
     Y.write_table(winners, winners_path(silver_path))
-    return _observed(obs)
+    return metrics(obs).get("rows") or 0
 
 
 def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -204,32 +187,22 @@ def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
 def merge_into_silver(spark: SparkSession, new_rows: DataFrame, silver_path: str, now=None) -> int:
     """Upsert raw sightings into silver; returns the number of postings inserted or changed.
 
-    The new rows compete with the stored winning sightings under the same
-    order as a rebuild. Only postings whose winner changed are rewritten,
-    within the district partitions they leave or enter; rows of other
-    postings keep their ``processed_at``. Merging rows already merged
-    changes nothing and writes nothing.
+    The new rows compete with the stored winning sightings of the same postings
+    under the same order as a rebuild. Only postings whose winner changed are
+    written, as changes to both tables; rows of other postings keep their
+    ``processed_at``. The winners come last: a merge that stops before them is
+    repeated in full, and merging rows already merged writes nothing.
     """
-    old = spark.read.schema(S.WINNERS).parquet(winners_path(silver_path))
-    keyed = S.with_keys(new_rows).select(*old.columns)
-    merged = S.keep_latest(old.unionByName(keyed))
-    changed = _materialize(spark, merged.join(old, on=[merged[c].eqNullSafe(old[c]) for c in old.columns],
-                                              how="left_anti"))
+    new = _materialize(spark, S.keep_latest(S.with_keys(new_rows)).select(*S.WINNERS.names))
+    stored = Y.scan_table(spark, winners_path(silver_path), S.WINNERS, "job_id")
+    old = stored.join(new.select("job_id"), "job_id", "left_semi").select(*S.WINNERS.names)
+    merged = S.keep_latest(old.unionByName(new)).alias("m")
+    same = [F.col(f"m.{c}").eqNullSafe(F.col(f"o.{c}")) for c in S.WINNERS.names]
+    changed = _materialize(spark, merged.join(old.alias("o"), on=same, how="left_anti"))
     n_changed = changed.count()
-    if n_changed == 0:
-        return 0
-    current = Y.scan_silver(spark, silver_path)
-    fresh = S.silver_from_winners(changed, now=now)
-    # Districts touched: where changed postings go, and where they were.
-    touched = (fresh.select("district")
-               .unionByName(current.join(changed.select("job_id"), "job_id", "left_semi").select("district"))
-               .distinct())
-    keep = current.join(touched, current["district"].eqNullSafe(touched["district"]), "left_semi")
-    keep = keep.join(changed.select("job_id"), "job_id", "left_anti")
-    rewritten = _materialize(spark, keep.unionByName(fresh.select(*SILVER_COLUMNS)))
-    Y.write_silver(rewritten, silver_path, replace=False)
-    new_winners = _materialize(spark, merged)
-    Y.write_table(new_winners, winners_path(silver_path))
+    if n_changed:
+        Y.upsert_table(S.silver_from_winners(changed, now=now).select(*SILVER_COLUMNS), silver_path)
+        Y.upsert_table(changed, winners_path(silver_path))
     return n_changed
 
 
@@ -242,32 +215,31 @@ def merge_silver_day(spark: SparkSession, bronze: DataFrame, silver_path: str, r
 
 # Gold -------------------------------------------------------------------
 
-def gold_frames(silver: DataFrame, max_recent: int | None = None) -> dict[str, DataFrame]:
-    skilled = G.with_skills(silver)
+def gold_frames(skilled: DataFrame) -> dict[str, DataFrame]:
+    """The gold tables, from silver with the skills of each posting."""
     return {
         "dim_skills": G.dim_skills(skilled),
-        "fact_daily_jobs": G.fact_daily_jobs(silver),
-        "dim_companies": G.dim_companies(silver, max_recent),
+        "fact_daily_jobs": G.fact_daily_jobs(skilled),
+        "dim_companies": G.dim_companies(skilled),
         "skill_trends": G.skill_trends(skilled),
         "job_skills": G.job_skills(skilled),
     }
 
 
-def build_gold(spark: SparkSession, silver: DataFrame, gold_root: str,
-               max_recent: int | None = None) -> DataFrame:
+def build_gold(spark: SparkSession, silver: DataFrame, gold_root: str) -> DataFrame:
     """Write the five gold tables from silver, replacing them; returns rows written per table.
 
-    Skills are tagged once on a persisted silver and shared by every table.
+    Skills are tagged once and shared by every table.
     """
-    silver = silver.persist()
+    skilled = G.with_skills(silver).persist()
     counts = []
     try:
-        for name, df in gold_frames(silver, max_recent).items():
+        for name, df in gold_frames(skilled).items():
             obs = Observation(name)
             Y.write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), f"{gold_root.rstrip('/')}/{name}")
-            counts.append((name, _observed(obs)))
+            counts.append((name, metrics(obs).get("rows") or 0))
     finally:
-        silver.unpersist()
+        skilled.unpersist()
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
 
@@ -300,7 +272,7 @@ def run_quality_checks(spark: SparkSession, jobs: DataFrame, dim_skills: DataFra
     """Run every check, write the report when a path is given, then fail if any check failed."""
     report = Q.run_quality_checks(spark, jobs, dim_skills, as_of, min_rows, fail=False)
     if report_path:
-        report.write.mode("overwrite").parquet(report_path)
+        Y.write_table(report, report_path)
     failed = report.filter(~F.col("passed")).count()
     if fail and failed:
         raise Q.QualityCheckFailed([tuple(r) for r in report.collect()])

@@ -136,8 +136,8 @@ def fact_daily_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.order_fact_daily_jobs(G.fact_daily_jobs(silver(spark, data_dir)))
 
 
-def dim_companies(spark: SparkSession, data_dir: str, max_recent: int | None = None) -> DataFrame:
-    return G.order_dim_companies(G.dim_companies(silver(spark, data_dir), max_recent))
+def dim_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.order_dim_companies(G.dim_companies(silver(spark, data_dir)))
 
 
 def skill_trends(spark: SparkSession, data_dir: str) -> DataFrame:

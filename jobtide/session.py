@@ -6,10 +6,12 @@ boards publish naive UTC times and every day or week bucket is a UTC bucket.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Observation, SparkSession
 
 # Settings every job relies on. Adaptive execution coalesces small shuffles
 # and splits skewed partitions at run time, so shuffle partition counts are
@@ -51,8 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    Only when neither is set, as in local tests, a fresh local folder is made
-    and registered, so that ``DataFrame.checkpoint()`` works.
+    Where neither is set, a session on one machine gets a fresh local folder;
+    on a cluster that is an error, as executors could not share such a folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -60,6 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="jobtide-ckpt-")
     sc.setCheckpointDir(configured)
     # Spark appends a unique sub-folder; use the folder it reports.
@@ -71,14 +75,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread CPU-heavy Python work over the cluster when a scan gives too few tasks.
-
-    Large inputs already arrive in many splits and are left as they are; a
-    small input read as one or two splits (a single row group) is
-    redistributed round-robin to the default parallelism first.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def metrics(observation: Observation) -> dict:
+    """The metrics of a finished write; a write whose plan was empty has none."""
+    try:
+        return observation.get
+    except Py4JJavaError as error:  # Spark finds no row of metrics to convert
+        if "java.lang.AssertionError" in str(error):
+            return {}
+        raise

@@ -1,19 +1,20 @@
 """Bronze storage: conform raw records, stamp ingestion, write and scan.
 
-Bronze is Parquet partitioned by ``_ingestion_date`` and ``source``. Writes
-replace only the partitions they touch (dynamic partition overwrite), so a
-rerun of a date replaces that date instead of appending to it, and other
-dates are untouched.
+Bronze is Parquet partitioned by ``_ingestion_date`` and ``source``. A rerun of
+a date replaces that date instead of appending to it, and other dates are
+untouched.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.schemas import BRONZE, RECORD_FIELDS
+from jobtide.session import metrics
+from jobtide.sources import files as FS
 
 PARTITION_COLUMNS = ["_ingestion_date", "source"]
 
@@ -59,27 +60,41 @@ def stamp_ingestion(records: DataFrame, run_date: str, now=None) -> DataFrame:
     return records.withColumns({"_ingested_at": clock(now), "_ingestion_date": F.lit(run_date)})
 
 
-def write_bronze(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write bronze rows partitioned by ingestion date and source.
+def write_bronze(df: DataFrame, path: str) -> int:
+    """Write bronze rows partitioned by ingestion date and source; returns the rows written.
 
-    ``mode="overwrite"`` replaces only the (date, source) partitions present
-    in ``df``; ``mode="append"`` adds to them.
+    The rows of every ingestion date present in ``df`` are replaced, also those
+    of sources that are absent now; other dates, and all of them when there
+    are no new rows, stay as they are.
     """
-    out = df.select(*[f.name for f in BRONZE.fields])
-    # Files per partition stay bounded: rows of one (date, source) are
-    # spread over tasks by adaptive rebalancing, not forced into one.
-    (out.write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path))
+    spark = df.sparkSession
+    written = Observation("bronze")
+    (df.select(*BRONZE.names)
+       .observe(written, F.count(F.lit(1)).alias("rows"), F.collect_set(F.struct(*PARTITION_COLUMNS)).alias("parts"))
+       .hint("rebalance", *PARTITION_COLUMNS)
+       .write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*PARTITION_COLUMNS)
+       .parquet(path))
+    found = metrics(written)
+    parts = {tuple(part) for part in found.get("parts") or []}
+    dates = {date for date, _ in parts}
+    nothing = spark.createDataFrame([], BRONZE).drop(*PARTITION_COLUMNS)
+    for date, source in FS.partition_folders(spark, path, PARTITION_COLUMNS) - parts:
+        if date in dates:
+            nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_ingestion_date={date}/source={source}")
+    return found.get("rows") or 0
+
+
+def streamed_path(path: str) -> str:
+    """Where streams append bronze rows: beside the table, as their commit log would hide rows of batch jobs."""
+    return path.rstrip("/") + "_streamed"
 
 
 def scan_bronze(spark: SparkSession, path: str, date: str | None = None) -> DataFrame:
-    """Bronze rows, optionally of one ingestion date (a partition filter)."""
-    df = (spark.read.schema(BRONZE)
-          .option("basePath", path)
-          .parquet(path))
-    df = df.select(*[f.name for f in BRONZE.fields])
-    if date is not None:
-        df = df.filter(F.col("_ingestion_date") == F.lit(date))
-    return df
+    """Bronze rows of batch jobs and streams, optionally of one ingestion date (a partition filter)."""
+    rows = spark.createDataFrame([], BRONZE)
+    for place in (path, streamed_path(path)):
+        if FS.exists(spark, place):
+            rows = rows.unionByName(spark.read.schema(BRONZE).parquet(place).select(*BRONZE.names))
+    return rows if date is None else rows.filter(F.col("_ingestion_date") == F.lit(date))

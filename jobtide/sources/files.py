@@ -1,21 +1,16 @@
 """File layout helpers built on the Hadoop FileSystem of the session.
 
-Spark writes partitioned output as ``key=value`` folders with generated file
-names. Landed envelopes use the plain ``<source>/<YYYY-MM-DD>/<name>.json``
-layout, so the landing job writes through Spark into a staging folder of its
-own and then moves each file into place; moves are metadata operations and
-no data passes through the driver.
+Only names are handled here; no data passes through the driver.
 """
 
 from __future__ import annotations
 
-import logging
 import re
+import time
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
-log = logging.getLogger(__name__)
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -23,46 +18,63 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def move_partitioned_files(spark: SparkSession, staging: str, root: str, keys: list[str],
-                           extension: str) -> int:
-    """Move ``staging/k1=v1/.../kn=vn/part-*`` to ``root/v1/.../v(n-1)/vn<extension>``.
+def _glob(spark: SparkSession, pattern: str) -> Iterator:
+    fs, jvm = _fs(spark, pattern)
+    return (status.getPath() for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern)) or [])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jvm = _fs(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    return next(_glob(spark, pattern), None) is not None
+
 
-    The last key names the file; each leaf folder must hold one data file.
-    An existing target is left as it is (the same run landed it before).
-    The staging folder, made by the caller in the same run, is removed.
-    Returns the number of files moved.
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` that a finished Spark write has marked, sorted."""
+    return sorted(p.getParent().getName() for p in _glob(spark, f"{path.rstrip('/')}/*/_SUCCESS"))
+
+
+def partition_folders(spark: SparkSession, path: str, keys: list[str]) -> set[tuple[str, ...]]:
+    """Values of the ``key=value`` folders under ``path``, one tuple per innermost folder."""
+    found = set()
+    for folder in _glob(spark, "/".join([path.rstrip("/"), *(f"{k}=*" for k in keys)])):
+        values = []
+        for _ in keys:
+            values.append(_unescape(folder.getName().split("=", 1)[1]))
+            folder = folder.getParent()
+        found.add(tuple(reversed(values)))
+    return found
+
+
+def publish_runs(spark: SparkSession, staging: str, root: str, keys: list[str]) -> None:
+    """Move each ``staging/k1=v1/../kn=vn`` folder to ``root/v1/../vn.landed-<time>``.
+
+    One move per folder, whatever it holds. Earlier landings of the same run
+    stay beside it; :func:`latest_runs` lists the newest. The staging folder,
+    made by the caller in the same run, is removed.
     """
     fs, jvm = _fs(spark, staging)
-    pattern = staging.rstrip("/") + "/" + "/".join(f"{k}=*" for k in keys) + "/part-*"
-    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern)) or []
-    moved = 0
-    for status in statuses:
-        src = status.getPath()
-        parts = []
-        node = src.getParent()
-        for _ in keys:
-            name = node.getName()
-            parts.append(_unescape(name.split("=", 1)[1]))
-            node = node.getParent()
-        parts.reverse()
-        target = jvm.org.apache.hadoop.fs.Path(
-            root.rstrip("/") + "/" + "/".join(parts[:-1]) + "/" + parts[-1] + extension)
-        if fs.exists(target):
-            log.warning("keeping existing %s", target)
-            continue
+    stamp = f"{time.time_ns():020d}"
+    for values in sorted(partition_folders(spark, staging, keys)):
+        source = jvm.org.apache.hadoop.fs.Path("/".join([staging, *(f"{k}={v}" for k, v in zip(keys, values))]))
+        target = jvm.org.apache.hadoop.fs.Path("/".join([root.rstrip("/"), *values]) + f".landed-{stamp}")
         fs.mkdirs(target.getParent())
-        if not fs.rename(src, target):
-            raise IOError(f"could not move {src} to {target}")
-        moved += 1
+        if not fs.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
-    return moved
+
+
+def latest_runs(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the newest landing of each run among the folders that match ``pattern``."""
+    newest: dict[str, str] = {}
+    for path in sorted(p.toString() for p in _glob(spark, f"{pattern}.landed-*")):
+        newest[path.rsplit(".landed-", 1)[0]] = path
+    return sorted(newest.values())
 
 
 def _unescape(value: str) -> str:
     # Partition values are path-escaped as %XX by the writer.
     return re.sub(r"%([0-9A-Fa-f]{2})", lambda m: chr(int(m.group(1), 16)), value)
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, jvm = _fs(spark, path)
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))

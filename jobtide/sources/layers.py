@@ -1,46 +1,75 @@
-"""Silver and gold storage.
+"""Silver and gold storage: tables whose contents are replaced or upserted safely.
 
-Silver is Parquet partitioned by ``district``. The table board has no
+A table is a folder of versions. Replacing it writes a new ``base-*`` folder
+and upserting it adds a small ``changes-*`` folder with the changed rows only;
+nothing that was there is touched. A folder counts once Spark has marked it
+complete, so a write that fails leaves the table as it was. Readers take the
+latest complete base and, for keyed tables, the last change of each key.
+Folders older than the latest base are no longer read and may be removed by
+whoever keeps the storage.
+
+Silver bases are partitioned by ``district``. The table board has no
 locations, so about half of all postings sit in the NULL district; writes
 use a ``rebalance`` hint on the partition column, which lets adaptive
 execution split that partition into right-sized files instead of sending it
-to one task. Gold tables are small unpartitioned Parquet tables.
+to one task.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobtide.schemas import GOLD_SCHEMAS, SILVER, SILVER_COLUMNS
+from jobtide.sources import files as FS
 
 
-def write_silver(silver: DataFrame, path: str, replace: bool = True) -> None:
-    """Write silver partitioned by district.
+def _new_folder(path: str, kind: str) -> str:
+    return f"{path.rstrip('/')}/{kind}-{time.time_ns():020d}"
 
-    ``replace=True`` replaces all of silver; ``replace=False`` replaces only
-    the districts present in ``silver``.
-    """
-    (silver.select(*SILVER_COLUMNS)
-        .hint("rebalance", "district")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if replace else "dynamic")
-        .partitionBy("district")
-        .parquet(path))
 
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Replace a table; the previous contents stay readable until the new ones are complete."""
+    df.write.partitionBy(*(partition_by or [])).parquet(_new_folder(path, "base"))
+
+
+def upsert_table(rows: DataFrame, path: str) -> None:
+    """Add changed rows (whole rows, one per key) to a keyed table."""
+    rows.write.parquet(_new_folder(path, "changes"))
 
-def scan_silver(spark: SparkSession, path: str) -> DataFrame:
-    """Silver with its declared schema; a NULL district reads back as NULL."""
-    return spark.read.schema(SILVER).parquet(path).select(*SILVER_COLUMNS)
 
+def scan_table(spark: SparkSession, path: str, schema: T.StructType, key: str | None = None) -> DataFrame:
+    """The current rows of a table; ``key`` names the column by which it is upserted."""
+    folders = FS.complete_folders(spark, path)
+    bases = [f for f in folders if f.startswith("base-")]
+    if not bases:
+        raise FileNotFoundError(f"no complete table at {path}")
+    stamp = bases[-1].removeprefix("base-")
+    changes = [f for f in folders if f.startswith("changes-") and f.removeprefix("changes-") > stamp]
+    base = spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{bases[-1]}").select(*schema.names)
+    if not changes:
+        return base
+    changed = (spark.read.schema(schema).parquet(*[f"{path.rstrip('/')}/{f}" for f in changes])
+               .select(F.regexp_extract("_metadata.file_path", r"/changes-(\d+)/", 1).alias("_at"),
+                       F.struct(*schema.names).alias("_row"))
+               .groupBy(F.col(f"_row.{key}").alias("_key")).agg(F.max_by("_row", "_at").alias("_row"))
+               .select("_row.*"))
+    return base.join(changed.select(key), key, "left_anti").select(*schema.names).unionByName(changed)
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace an unpartitioned table."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+
+def write_silver(silver: DataFrame, path: str) -> None:
+    """Replace silver, partitioned by district."""
+    write_table(silver.select(*SILVER_COLUMNS).hint("rebalance", "district"), path, ["district"])
+
+
+def scan_silver(spark: SparkSession, path: str) -> DataFrame:
+    """Silver with its declared schema; a NULL district reads back as NULL."""
+    return scan_table(spark, path, SILVER, "job_id").select(*SILVER_COLUMNS)
 
 
 def scan_gold(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One gold table by name, with its declared schema."""
-    schema = GOLD_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}").select(
-        *[F.col(f.name) for f in schema.fields])
+    return scan_table(spark, f"{root.rstrip('/')}/{name}", GOLD_SCHEMAS[name])

@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 
 from jobtide import rules
 from jobtide.schemas import RECORD_FIELDS
-from jobtide.session import spread
 
 LISTING = T.StructType([
     T.StructField("ordinal", T.LongType(), False),
@@ -54,7 +53,7 @@ def table_url_prefix(host: str = rules.TABLE_BOARD_HOST) -> str:
 def card_url_regex(host: str = rules.CARD_BOARD_HOST, categories=None, canonical_page=False) -> str:
     cats = "|".join(re.escape(c) for c in categories) if categories else r"[^/?#]+"
     page = r"[1-9][0-9]*" if canonical_page else r"[0-9]+"
-    return rf"^{re.escape(host + rules.CARD_BOARD_LISTING_PATH)}/({cats})\?page=({page})$"
+    return rf"^{re.escape(host + rules.CARD_BOARD_LISTING_PATH)}/({cats})\?page=({page})\z"
 
 
 def _table_area(url: Column, host: str) -> Column:
@@ -62,7 +61,7 @@ def _table_area(url: Column, host: str) -> Column:
 
 
 def table_scope_regex(host: str = rules.TABLE_BOARD_HOST, areas=rules.FUNCTIONAL_AREAS) -> str:
-    return rf"^{re.escape(table_url_prefix(host))}({'|'.join(map(re.escape, areas))})$"
+    return rf"^{re.escape(table_url_prefix(host))}({'|'.join(map(re.escape, areas))})\z"
 
 
 def in_scope(url: Column, table_host: str = rules.TABLE_BOARD_HOST,
@@ -163,7 +162,7 @@ def parse_pages(pages: DataFrame, table_host: str = rules.TABLE_BOARD_HOST,
         F.when(is_table, F.lit("table")).otherwise(F.lit("card")).alias("layout"),
         "html",
     )
-    return spread(framed).mapInArrow(_parse_batches(table_host, card_host), PARSED_PAGE)
+    return framed.mapInArrow(_parse_batches(table_host, card_host), PARSED_PAGE)
 
 
 def unnest_listings(parsed: DataFrame) -> DataFrame:

@@ -118,6 +118,13 @@ class _TreeBuilder(HTMLParser):
         else:
             children.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        # Unknown sections such as <![foo[x]]> are comments, not errors.
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def _boundary(self, *_):
         # Comments and declarations are not text but separate the strings
         # around them.

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobtide.schemas import RAW_FILES, RAW_RECORD, RECORD_FIELDS
+from jobtide.sources import files as FS
 
 log = logging.getLogger(__name__)
 
@@ -29,12 +29,8 @@ PARSE_SCHEMA = T.StructType([
     T.StructField("records", T.ArrayType(RAW_RECORD, True), True),
     T.StructField("_corrupt_record", T.StringType(), True),
 ])
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-
-
-def relative_file_path(path: Column) -> Column:
-    """The last three segments of a file path: ``<source>/<date>/<file>``."""
-    return F.regexp_extract(path, r"([^/]+/[^/]+/[^/]+)$", 1)
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", **STRICT}
 
 
 def file_date(file_path: Column) -> Column:
@@ -45,18 +41,19 @@ def file_date(file_path: Column) -> Column:
 def scan_raw_envelopes(spark: SparkSession, root: str, date: str | None = None) -> DataFrame:
     """Landed files under ``root`` as (file_path, body), one row per file.
 
-    ``date`` limits the scan to ``<root>/*/<date>/*.json``. No matching file
+    Reads ``<root>/<source>/<date>/*.json`` and, of each run landed there as a
+    folder of envelopes, the newest landing. ``date`` limits the scan. No file
     gives an empty frame, not an error.
     """
-    pattern = f"{root.rstrip('/')}/*/{date or '*'}/*.json"
-    try:
-        files = spark.read.option("wholetext", True).text(pattern)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            log.warning("no raw files match %s", pattern)
-            return spark.createDataFrame([], RAW_FILES)
-        raise
-    return files.select(relative_file_path(F.col("_metadata.file_path")).alias("file_path"),
+    day = f"{root.rstrip('/')}/*/{date or '*'}"
+    paths = ([f"{day}/*.json"] if FS.any_match(spark, f"{day}/*.json") else []) + FS.latest_runs(spark, f"{day}/*")
+    if not paths:
+        log.warning("no raw files match %s", day)
+        return spark.createDataFrame([], RAW_FILES)
+    files = spark.read.text(paths, wholetext=True)
+    # The envelopes of a run folder are named by folder and file, so that the date stays second to last.
+    path = F.regexp_replace(F.col("_metadata.file_path"), r"(\.landed-\d+)/", "$1-")
+    return files.select(F.regexp_extract(path, r"([^/]+/[^/]+/[^/]+)$", 1).alias("file_path"),
                         F.col("value").alias("body"))
 
 
@@ -72,10 +69,13 @@ def parse_envelopes(files: DataFrame) -> DataFrame:
     shape, or when any record lacks ``source`` or ``source_job_id``.
     """
     parsed = files.withColumn("envelope", F.from_json("body", PARSE_SCHEMA, PARSE_OPTIONS))
+    # The parser stops behind the first object; as the only element of a list, nothing may follow it.
+    alone = F.size(F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>", STRICT)) == 1
     missing_key = F.exists(F.col("envelope.records"),
                            lambda r: r["source"].isNull() | r["source_job_id"].isNull())
     valid = (F.col("envelope").isNotNull()
              & F.col("envelope._corrupt_record").isNull()
+             & F.coalesce(alone, F.lit(False))
              & ~F.coalesce(missing_key, F.lit(False)))
     return parsed.withColumn("valid", valid)
 
@@ -126,9 +126,3 @@ def envelopes(records: DataFrame, runs: DataFrame, pages_per_envelope: int = 64)
     return grouped.unionByName(empty_runs).select(
         "source", "scraped_at", "part",
         F.size("records").cast("long").alias("record_count"), "records")
-
-
-def envelope_json(env: DataFrame) -> Column:
-    """The JSON text of an envelope; NULL fields are written as JSON null."""
-    return F.to_json(F.struct("source", "scraped_at", "record_count", "records"),
-                     {"ignoreNullFields": "false"})

@@ -50,7 +50,7 @@ def start_bronze_ingest(files: DataFrame, bronze_path: str, quarantine_path: str
     trigger = trigger or {"availableNow": True}
     bronze_q = (bronze_from_files(files).writeStream
                 .format("parquet")
-                .option("path", bronze_path)
+                .option("path", B.streamed_path(bronze_path))
                 .option("checkpointLocation", f"{checkpoint.rstrip('/')}/bronze")
                 .partitionBy(*B.PARTITION_COLUMNS)
                 .outputMode("append")

@@ -83,7 +83,7 @@ def test_landing_round_trip(spark, workdir, data_root):
             if name.endswith(".json"):
                 body = json.load(open(os.path.join(dirpath, name), encoding="utf-8"))
                 assert body["record_count"] == len(body["records"])
-                assert os.path.basename(os.path.dirname(dirpath)) == body["source"]
+                assert os.path.relpath(dirpath, raw).split(os.sep)[0] == body["source"]
     back = R.unnest_records(R.parse_envelopes(R.scan_raw_envelopes(spark, raw)))
     from jobtide.sources import listings as L
     kept = L.kept_pages(pages)
@@ -170,3 +170,157 @@ def test_union_sources_fills_missing_columns(spark):
     b = spark.createDataFrame([("adbazaar", "2", "Kandy")], "source string, source_job_id string, location string")
     rows = B.conform_bronze(B.union_sources(a, b)).orderBy("source").collect()
     assert [(r.source, r.company, r.location) for r in rows] == [("adbazaar", None, "Kandy"), ("vacancynet", "A", None)]
+
+
+def test_indented_envelope_files_are_read_whole(spark, workdir):
+    os.makedirs(f"{workdir}/raw/vacancynet/2024-05-02")
+    with open(f"{workdir}/raw/vacancynet/2024-05-02/vacancynet_020000.json", "w", encoding="utf-8") as f:
+        f.write(_env([REC, dict(REC, source_job_id="2")]))
+    files = R.scan_raw_envelopes(spark, f"{workdir}/raw", "2024-05-02")
+    assert [r.file_path for r in files.collect()] == ["vacancynet/2024-05-02/vacancynet_020000.json"]
+    assert jobs.ingest_bronze(spark, files, "2024-05-02", f"{workdir}/bronze") == 2
+
+
+def _card_pages(spark, pages):
+    """Made-up result pages of the card board: (page_id, page, scraped_at, titles)."""
+    html = "<ul>{}</ul>".format
+    card = '<li class="item"><h2>{0}</h2><a href="/ad/x-{1}.html">{0}</a></li>'.format
+    return spark.createDataFrame(
+        [(i, f"https://adbazaar.example/en/jobs/it-telecom?page={page}",
+          html("".join(card(t, n) for n, t in enumerate(titles))), at) for i, page, at, titles in pages],
+        "page_id long, url string, html string, scraped_at string")
+
+
+def _landed_titles(spark, raw):
+    rows = R.unnest_records(R.parse_envelopes(R.scan_raw_envelopes(spark, raw)))
+    return sorted((r.scraped_at, r.title) for r in rows.collect())
+
+
+def test_landing_keeps_close_runs_and_replaces_a_run_landed_again(spark, workdir):
+    from jobtide import rules
+    one, two = "2024-05-02T02:00:00.100000", "2024-05-02T02:00:00.900000"
+    category = sorted(rules.CATEGORIES)[0]
+    from pyspark.sql import functions as F
+    fix = F.regexp_replace("url", "it-telecom", category)
+    raw = f"{workdir}/raw"
+    both = _card_pages(spark, [(1, 1, one, ["A"]), (2, 1, two, ["B"])]).withColumn("url", fix)
+    jobs.land_raw_listings(spark, both, raw)
+    assert _landed_titles(spark, raw) == [(one, "A"), (two, "B")]
+    fuller = _card_pages(spark, [(1, 1, one, ["A"]), (3, 2, one, ["C"])]).withColumn("url", fix)
+    jobs.land_raw_listings(spark, fuller, raw)
+    assert _landed_titles(spark, raw) == [(one, "A"), (one, "C"), (two, "B")]
+
+
+# Made-up, deliberately broken bodies for the test.
+BROKEN = ['{"records": []} trailing', '{"records": []}{"records": []}', "{'records': []}", '{"record_count": NaN}',
+          '{"records": []},{"records": []}', "[]", ""]
+
+
+def test_only_one_strict_json_object_is_valid(spark):
+    rows = [(f"vacancynet/2024-05-04/{i}.json", body) for i, body in enumerate(BROKEN + ["{}", _env([REC]) + "\n"])]
+    valid = [r.valid for r in R.parse_envelopes(_files(spark, rows)).orderBy("file_path").collect()]
+    assert valid == [False] * len(BROKEN) + [True, True]
+
+
+def test_rerun_replaces_the_whole_date(spark, workdir):
+    path = f"{workdir}/bronze"
+    other = dict(REC, source="adbazaar", source_job_id="9")
+    day = "2024-05-02"
+    jobs.ingest_bronze(spark, _files(spark, [(f"vacancynet/{day}/a.json", _env([REC])),
+                                             (f"adbazaar/{day}/a.json", _env([other]))]), day, path)
+    jobs.ingest_bronze(spark, _files(spark, [(f"vacancynet/{day}/a.json", _env([REC, REC]))]), day, path)
+    assert [r.source for r in B.scan_bronze(spark, path).collect()] == ["vacancynet"] * 2
+    assert jobs.ingest_bronze(spark, _files(spark, []), day, path) == 0
+    assert B.scan_bronze(spark, path).count() == 2
+
+
+def test_failed_write_leaves_the_table_readable(spark, workdir):
+    good = spark.createDataFrame([("a", 1)], "k string, n int")
+    Y.write_table(good, f"{workdir}/t")
+    bad = spark.range(3).select(F.col("id").cast("string").alias("k"),
+                                F.raise_error(F.lit("made-up failure")).cast("int").alias("n"))
+    for write in (Y.write_table, Y.upsert_table):
+        with pytest.raises(Exception, match="made-up failure"):
+            write(bad, f"{workdir}/t")
+    assert [tuple(r) for r in Y.scan_table(spark, f"{workdir}/t", good.schema, "k").collect()] == [("a", 1)]
+
+
+def test_posting_that_empties_its_district_appears_once(spark, workdir):
+    from jobtide.schemas import BRONZE
+    # Made-up sightings: one posting moves from Kandy to Galle.
+    row = {"source": "adbazaar", "source_job_id": "1", "title": "Cook", "company": "", "job_url": "u"}
+    rows = [{**row, "location": place, "scraped_at": f"{day}T02:00:00", "_ingestion_date": day}
+            for place, day in (("Kandy", "2024-05-01"), ("Galle", "2024-05-02"))]
+    bronze = spark.createDataFrame([[r.get(c) for c in BRONZE.names] for r in rows], BRONZE)
+    path = f"{workdir}/silver"
+    jobs.build_silver(spark, bronze, path, "2024-05-01")
+    assert jobs.merge_silver_day(spark, bronze, path, "2024-05-02") == 1
+    before = os.listdir(path)
+    assert jobs.merge_silver_day(spark, bronze, path, "2024-05-02") == 0
+    assert os.listdir(path) == before
+    assert [r.district for r in Y.scan_silver(spark, path).collect()] == ["Galle"]
+
+
+def test_merge_stopped_between_its_tables_is_repeated(spark, workdir, data_root, monkeypatch):
+    bronze = reports.bronze(spark, f"{data_root}/sf0.001")
+    path = f"{workdir}/silver"
+    jobs.build_silver(spark, bronze.filter(F.col("_ingestion_date") < "2024-05-02"), path)
+    upsert = Y.upsert_table
+
+    def stop(rows, where):
+        if where == jobs.winners_path(path):
+            raise RuntimeError("made-up stop")
+        upsert(rows, where)
+
+    monkeypatch.setattr(Y, "upsert_table", stop)
+    with pytest.raises(RuntimeError):
+        jobs.merge_silver_day(spark, bronze, path, "2024-05-02")
+    monkeypatch.undo()
+    assert jobs.merge_silver_day(spark, bronze, path, "2024-05-02") > 0
+    cols = [c for c in SILVER_COLUMNS if c != "processed_at"]
+    rebuilt = S.build_silver(bronze.filter(F.col("_ingestion_date") <= "2024-05-02")).select(*cols)
+    assert oracle.diff(oracle.rows_of_spark(Y.scan_silver(spark, path).select(*cols)),
+                       oracle.rows_of_spark(rebuilt)) == ([], [])
+
+
+def test_batch_and_streamed_bronze_are_read_together(spark, workdir):
+    from jobtide.streaming.bronze_stream import start_bronze_ingest
+    spark.createDataFrame([("vacancynet/2024-05-01/a.json", _env([REC])), ("vacancynet/2024-05-01/b.json", "{")],
+                          RAW_FILES).write.parquet(f"{workdir}/in")
+    for _ in range(2):  # the second start finds nothing new
+        stream = spark.readStream.schema(RAW_FILES).parquet(f"{workdir}/in")
+        for q in start_bronze_ingest(stream, f"{workdir}/b", f"{workdir}/bad", f"{workdir}/ck"):
+            q.awaitTermination()
+    files = _files(spark, [("vacancynet/2024-05-02/a.json", _env([dict(REC, source_job_id="2")]))])
+    jobs.ingest_bronze(spark, files, "2024-05-02", f"{workdir}/b")
+    assert sorted(r.source_job_id for r in B.scan_bronze(spark, f"{workdir}/b").collect()) == ["1", "2"]
+    assert spark.read.parquet(f"{workdir}/bad").count() == 1
+
+
+def test_edge_texts(spark):
+    from jobtide import functions as J
+    from jobtide.sources import markup
+    rows = spark.createDataFrame([("2024-01-01T02:00Z",), ("2024-01-01T02:00:00\n",), ("2024-01-01 02:00+02:00",)], "t string")
+    got = [str(r[0]) for r in rows.select(J.parse_scraped_at("t").cast("string")).collect()]
+    assert got == ["2024-01-01 02:00:00", "None", "2024-01-01 00:00:00"]
+    page = '<table class="tb"><tr><![foo[x]]><td><a href="?VacancyID=7">A</a></td><td>B</td><td></td><td></td></tr></table>'
+    assert [r[1:4] for r in markup.table_rows(page, "h")] == [("7", "A", "B")]
+
+
+def test_backfill_stopped_before_recording_progress(spark, workdir, monkeypatch):
+    files = _files(spark, [(f"vacancynet/2024-05-0{d}/a.json", _env([REC] * d)) for d in (1, 2, 3)])
+    args = (spark, files, "2024-05-01", "2024-05-03", f"{workdir}/b", f"{workdir}/p", 1)
+    write, calls = B.write_bronze, []
+
+    def stop_after_second(rows, path):
+        calls.append(write(rows, path))
+        if len(calls) == 2:
+            raise RuntimeError("made-up stop")
+
+    monkeypatch.setattr(B, "write_bronze", stop_after_second)
+    with pytest.raises(RuntimeError):
+        jobs.backfill_bronze(*args)
+    monkeypatch.undo()
+    statuses = {r.run_date: (r.status, r.rows_written) for r in jobs.backfill_bronze(*args).collect()}
+    assert statuses == {f"2024-05-0{d}": ("written", d) for d in (1, 2, 3)}
+    assert B.scan_bronze(spark, f"{workdir}/b").count() == 6
