@@ -27,7 +27,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.store import text_batches
+from jobtide.llm.store import kept_by_worker, text_batches
 
 #: How byte-level BPE splits text before merging.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -188,23 +188,16 @@ class Codec:
         yield machine.decode(b"", True)
 
 
-_codecs: dict[int, Codec] = {}
-
-
 def codec(tokenizer_json: str) -> Codec:
     """The codec of a tokenizer, built once per worker process."""
-    key = hash(tokenizer_json)
-    if key not in _codecs:
-        _codecs.clear()
-        _codecs[key] = Codec(tokenizer_json)
-    return _codecs[key]
+    return kept_by_worker(hash(tokenizer_json), lambda: Codec(tokenizer_json))
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """(doc_id, ids) for every row; a null text reads as empty and has no ids."""
     def run(batches):
         coder = codec(tokenizer_json)
-        for batch, texts in text_batches(batches):
+        for batch, texts in text_batches(batches, keep=hash(tokenizer_json)):
             ids = pa.array([np.frombuffer(b"".join(coder.encode(t)), "<u4").astype(np.int32) for t in texts],
                            pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])

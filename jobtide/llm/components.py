@@ -16,7 +16,7 @@ from jobtide.llm.store import stored
 
 
 def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """(node, component) for every node that has a link to another; component is its smallest node.
+    """(node, component) for every linked node but the smallest of its component, which gives the component its name.
 
     Repeated links and links of a node to itself change nothing; links with a
     null end are ignored; no links give no rows.

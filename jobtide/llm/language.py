@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobtide.llm.store import slices
+from jobtide.llm.store import drop_kept, slices
 
 UNKNOWN = "und"
 ORDER = 3
@@ -128,6 +128,7 @@ def language_of(spark: SparkSession, trees: ContextTrees | None):
 
     @F.pandas_udf("lang_pred string, score double")
     def judge(text: pd.Series) -> pd.DataFrame:
+        drop_kept()
         model, parts = shared.value, []
         for texts in slices([t or "" for t in text]):
             if model is None:

@@ -35,12 +35,12 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from jobtide.llm.bpe import byte_symbols
-from jobtide.llm.store import stored, text_batches
+from jobtide.llm.store import kept_by_worker, stored, text_batches
 
 #: Width of a length class, in parts of a sequence, when patterns are fitted.
 CLASSES = 256
 #: Words whose ids a worker remembers.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 800_000
 #: A stop behind anything but a letter or digit, which belongs to the same token run.
 GLUED = re.compile(r"[^\w\s][.,]|[_\u0130][.,]")
 END = b"\x00\x00\x00\x00"
@@ -91,17 +91,6 @@ class Encoder(dict):
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
 
-_encoders: dict[int, Encoder] = {}
-
-
-def _encoder(tokenizer_json: str) -> Encoder:
-    key = hash(tokenizer_json)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = Encoder(tokenizer_json)
-    return _encoders[key]
-
-
 def token_pieces(docs: DataFrame, tokenizer_json: str, size: int = 2048,
                  content: tuple[str, str, Callable[[np.ndarray], object]] = ("ids", "array<int>", np.asarray)
                  ) -> DataFrame:
@@ -116,8 +105,8 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, size: int = 2048,
     kinds = to_arrow_schema(T._parse_datatype_string(schema)).types
 
     def run(batches):
-        encoder = _encoder(tokenizer_json)
-        for batch, texts in text_batches(batches):
+        encoder = kept_by_worker(hash(tokenizer_json), lambda: Encoder(tokenizer_json))
+        for batch, texts in text_batches(batches, keep=hash(tokenizer_json)):
             doc_ids = batch.column("doc_id").to_pylist()
             rows: list[tuple] = []
             for doc_id, text in zip(doc_ids, texts):

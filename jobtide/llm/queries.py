@@ -59,7 +59,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run(batches):
         coder = bpe.codec(tokenizer_json)
-        for batch, texts in text_batches(batches):
+        for batch, texts in text_batches(batches, keep=hash(tokenizer_json)):
             rows = []
             for text in texts:
                 ids, decoded, size = hashlib.sha256(), hashlib.sha256(), 0
