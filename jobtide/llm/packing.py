@@ -129,17 +129,16 @@ def patterns(size: int) -> list[tuple[int, ...]]:
 
 def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The x >= 0 that minimises |ax - b|, by the active-set method; few entries are positive."""
-    gram, target = a.T @ a, a.T @ b
     x, active = np.zeros(a.shape[1]), np.zeros(a.shape[1], bool)
     for _ in range(3 * a.shape[0]):
-        slope = np.where(active, -np.inf, target - gram @ x)
+        slope = np.where(active, -np.inf, (b - a @ x) @ a)
         best = int(slope.argmax())
-        if slope[best] <= 1e-9 * max(1.0, target.max()):
+        if slope[best] <= 1e-9 * max(1.0, b.sum()):
             break
         active[best] = True
         while True:
             chosen = np.flatnonzero(active)
-            fit = np.linalg.lstsq(gram[np.ix_(chosen, chosen)], target[chosen], rcond=None)[0]
+            fit = np.linalg.lstsq(a[:, chosen], b, rcond=None)[0]
             if (fit > 0).all():
                 x[:] = 0
                 x[chosen] = fit
