@@ -22,8 +22,8 @@ from jobtide.llm.store import text_batches
 from jobtide.llm.wordspans import mix, split_words
 
 SAMPLES = 64
-#: Rows of word samples held at a time, and documents per task of the neighbour join.
-SLICE, TASK_ROWS = 1 << 14, 4096
+#: Rows of draws worked on at a time (so few that they stay in the processor's cache), and documents in a task.
+SLICE, TASK_ROWS = 1 << 11, 4096
 
 
 def _draws(terms: np.ndarray, weights: np.ndarray, samples: int) -> np.ndarray:
@@ -42,7 +42,7 @@ def _draws(terms: np.ndarray, weights: np.ndarray, samples: int) -> np.ndarray:
     t = np.floor(np.log(weights.astype(np.float32))[:, None] / r + beta)
     value = (log_c - r * (t - beta) - r).astype(np.float32).view(np.int32).astype(np.int64)
     ordered = np.where(value < 0, ~value & 0xFFFFFFFF, value | 0x80000000).astype(np.uint64)
-    sample = mix(terms[:, None] + t.astype(np.int64).view(np.uint64)) >> np.uint64(32)
+    sample = (one + t.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
     return (ordered << np.uint64(32)) | sample
 
 
@@ -133,7 +133,7 @@ def compare_edits(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
 
     def run(batches):
         held: list[tuple[int, str, bool]] = []
-        for batch, texts in text_batches(batches):
+        for batch, texts in text_batches(batches, max_bytes=1 << 20):
             rows = held + list(zip(batch.column("doc_id").to_pylist(), texts, batch.column("extra").to_pylist()))
             if (result := compare(rows)) is not None:
                 yield result
