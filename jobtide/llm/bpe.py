@@ -35,7 +35,7 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 SLICE = 1 << 16
 CUT = regex.compile(r"(?<=\S)\s")
 #: Words whose tokens a worker remembers, and the longest of them, in characters.
-CACHED_WORDS, CACHED_LENGTH = 600_000, 64
+CACHED_WORDS, CACHED_LENGTH = 1_500_000, 64
 
 
 def byte_symbols() -> dict[str, int]:
