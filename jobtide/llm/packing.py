@@ -23,6 +23,7 @@ from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Callable
+from itertools import count
 from unicodedata import is_normalized
 
 import numpy as np
@@ -97,24 +98,28 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, size: int = 2048,
     """(doc_id, piece, start, length, ids) of every document: its ids and a closing 0, cut every ``size`` tokens.
 
     A null text reads as empty and gives one piece that holds the closing 0.
-    ``content`` names the last column, its type and the function that makes it
-    of a piece's ids, for callers that need a digest instead of the ids.
+    ``content`` names the last of these columns, its type and the function that
+    makes it of a piece's ids, for callers that need a digest instead of the ids.
+    Two more columns number the pieces for :func:`pack`: ``part`` is the task
+    that made a piece, ``nth`` its rank among those of its length in the task.
     """
     name, kind, make = content
-    schema = f"doc_id long, piece int, start long, length long, {name} {kind}"
+    schema = f"doc_id long, piece int, start long, length long, {name} {kind}, part int, nth long"
     kinds = to_arrow_schema(T._parse_datatype_string(schema)).types
 
     def run(batches):
         encoder = kept_by_worker(hash(tokenizer_json), lambda: Encoder(tokenizer_json))
+        part, ranks = TaskContext.get().partitionId(), defaultdict(count)
         for batch, texts in text_batches(batches, keep=hash(tokenizer_json)):
             doc_ids = batch.column("doc_id").to_pylist()
             rows: list[tuple] = []
             for doc_id, text in zip(doc_ids, texts):
                 ids = np.frombuffer(encoder.encode(text) + END, "<i4")
-                rows += [(doc_id, n, at, min(size, ids.size - at), make(ids[at:at + size]))
-                         for n, at in enumerate(range(0, ids.size, size))]
+                for n, at in enumerate(range(0, ids.size, size)):
+                    length = min(size, ids.size - at)
+                    rows.append((doc_id, n, at, length, make(ids[at:at + size]), part, next(ranks[length])))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                             ["doc_id", "piece", "start", "length", name])
+                                             ["doc_id", "piece", "start", "length", name, "part", "nth"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
@@ -243,34 +248,14 @@ def _best_fit(left: _Lengths, size: int) -> list[tuple[tuple[int, ...], int]]:
     return [group for room in rooms for group in open_by_room[room]]
 
 
-def _numbered(pieces: DataFrame) -> DataFrame:
-    """Adds ``part`` and ``nth``: a task's number, and a piece's rank among those of its length in the task."""
-    schema = T.StructType([*pieces.schema.fields, T.StructField("part", T.IntegerType()),
-                           T.StructField("nth", T.LongType())])
-
-    def run(batches):
-        part, seen = TaskContext.get().partitionId(), defaultdict(int)
-        for batch in batches:
-            nth = []
-            for length in batch.column("length").to_pylist():
-                nth.append(seen[length])
-                seen[length] += 1
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([part] * len(nth), pa.int32()), pa.array(nth, pa.int64())],
-                [*batch.schema.names, "part", "nth"])
-
-    return pieces.mapInArrow(run, schema)
-
-
 def pack(pieces: DataFrame, size: int = 2048) -> DataFrame:
-    """Adds ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``size``.
+    """Adds ``sequence_id`` and ``offset`` to pieces as :func:`token_pieces` makes them, in place of their numbers.
 
     All pieces are placed; within a sequence offsets start at 0 and leave no
-    gap. Other columns pass through, unless named ``part`` or ``nth``. Which of
-    several pieces of equal length goes where is arbitrary but fixed once
-    computed. No pieces give no rows.
+    gap. Which of several pieces of equal length goes where is arbitrary but
+    fixed once computed. No pieces give no rows.
     """
-    ranked = stored(_numbered(pieces), "pieces")
+    ranked = stored(pieces, "pieces")
     by_part = ranked.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")).persist()
     counts = {r["length"]: r["n"] for r in by_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -302,4 +287,4 @@ def pack(pieces: DataFrame, size: int = 2048) -> DataFrame:
 
     return (ranked.join(starts, ["length", "part"])
             .withColumn("place", place("length", F.col("nth") + F.col("earlier")))
-            .select(*pieces.columns, "place.sequence_id", "place.offset"))
+            .select(*pieces.drop("part", "nth").columns, "place.sequence_id", "place.offset"))
