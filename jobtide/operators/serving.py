@@ -203,3 +203,17 @@ def jobs_by_district(silver: DataFrame, as_of, days: int = rules.RECENT_DAYS) ->
 
 def order_by_district(df: DataFrame) -> DataFrame:
     return df.orderBy(F.desc("job_count"), F.asc_nulls_first("district"))
+
+
+def register_views(silver: DataFrame, dim_skills: DataFrame, skill_trends: DataFrame, as_of,
+                   compat: bool = False) -> list[str]:
+    """Offer the serving views to SQL in the session under their names, replacing earlier ones."""
+    views = {
+        "v_trending_skills": order_trending(trending_skills(dim_skills, as_of)),
+        "v_jobs_with_skills": jobs_with_skills(silver, compat),
+        "v_jobs_by_district": order_by_district(jobs_by_district(silver, as_of)),
+        "v_skill_demand_trend": order_demand_trend(skill_demand_trend(skill_trends)),
+    }
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return list(views)

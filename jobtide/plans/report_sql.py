@@ -224,6 +224,35 @@ FROM jws WHERE list_contains(skills, 'python')""")
 LATEST_JOBS_FOR_SKILL_SQL = _with("""SELECT job_id, title, company, district, job_url, scraped_at
 FROM jws WHERE list_contains(skills, 'python') ORDER BY scraped_at DESC NULLS FIRST, job_id LIMIT 20""")
 
+_SEEN_CTE = f"""seen AS (SELECT DISTINCT {company_sql('company')} AS company_normalized, source, source_job_id,
+       {timestamp_sql('scraped_at')} AS ts FROM bronze_sightings)"""
+EMPLOYER_ACTIVITY_SQL = f"""WITH {_SEEN_CTE},
+firsts AS (SELECT company_normalized, source, source_job_id, min(ts) AS ts, 1 AS new FROM seen
+           WHERE company_normalized IS NOT NULL GROUP BY ALL)
+SELECT company_normalized, CAST(date_trunc('week', ts) AS DATE) AS week_start,
+       count(new) AS new_postings, count(*) - count(new) AS resightings
+FROM seen LEFT JOIN firsts USING (company_normalized, source, source_job_id, ts)
+WHERE company_normalized IS NOT NULL AND ts IS NOT NULL GROUP BY ALL"""
+DAILY_OPEN_POSTINGS_SQL = f"""WITH {_SEEN_CTE},
+spans AS (SELECT source, source_job_id, CAST(min(ts) AS DATE) AS a, CAST(max(ts) AS DATE) AS b
+          FROM seen WHERE ts IS NOT NULL GROUP BY ALL),
+days AS (SELECT source, CAST(unnest(generate_series(min(a), max(b), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM spans GROUP BY source)
+SELECT source, day, count(*) FILTER (day BETWEEN a AND b) AS open_jobs, count(*) FILTER (a = day) AS opened_jobs,
+       count(*) FILTER (b = day - 1) AS closed_jobs
+FROM days JOIN spans USING (source) GROUP BY ALL"""
+DISTRICT_SKILL_DEMAND_SQL = _with(f"""SELECT district, skill_name, count(*) AS job_count
+FROM (SELECT district, unnest(skills) AS skill_name FROM skilled WHERE scraped_at >= {AS_OF_MINUS_30}) GROUP BY ALL""")
+SKILL_PAIRS_SQL = _with("""SELECT x.skill AS skill_a, y.skill AS skill_b, count(*) AS job_count,
+       count(*) * (SELECT count(*) FROM silver) / (any_value(a.job_count) * any_value(b.job_count)) AS lift
+FROM job_skill_rows x JOIN job_skill_rows y ON x.job_id = y.job_id AND x.skill < y.skill
+JOIN dim_skills a ON a.skill = x.skill JOIN dim_skills b ON b.skill = y.skill GROUP BY ALL""")
+REGISTER_SERVING_VIEWS_SQL = _with(f"""SELECT 'v_trending_skills' AS view_name, count(*) AS row_count
+FROM dim_skills WHERE last_seen >= {AS_OF_MINUS_30}
+UNION ALL SELECT 'v_jobs_with_skills', count(*) FROM jws
+UNION ALL SELECT 'v_jobs_by_district', count(DISTINCT coalesce(district, '')) FROM silver WHERE scraped_at >= {AS_OF_MINUS_30}
+UNION ALL SELECT 'v_skill_demand_trend', count(*) FROM demand""")
+
 _TABLE_SCOPE = (r"^https://www\.vacancynet\.example/applicant/vacancybyfunctionalarea\.jsp\?FA=("
                 + "|".join(rules.FUNCTIONAL_AREAS) + ")$")
 _CARD_SCOPE = (r"^https://adbazaar\.example/en/jobs/(" + "|".join(rules.CATEGORIES)
@@ -300,4 +329,9 @@ REPORT_SQL = {
     "latest_jobs_for_skill": LATEST_JOBS_FOR_SKILL_SQL,
     "top_trending_skills": TOP_TRENDING_SKILLS_SQL,
     "skill_trend": SKILL_TREND_SQL,
+    "register_serving_views": REGISTER_SERVING_VIEWS_SQL,
+    "employer_activity": EMPLOYER_ACTIVITY_SQL,
+    "daily_open_postings": DAILY_OPEN_POSTINGS_SQL,
+    "district_skill_demand": DISTRICT_SKILL_DEMAND_SQL,
+    "skill_pairs": SKILL_PAIRS_SQL,
 }

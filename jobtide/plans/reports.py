@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from jobtide import functions as J
 from jobtide import rules
 from jobtide.operators import gold as G
+from jobtide.operators import market as M
 from jobtide.operators import quality as Q
 from jobtide.operators import serving as V
 from jobtide.operators import silver as S
@@ -223,6 +225,38 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.check_constraints(X.serving_tables(s, gold))
 
 
+def register_serving_views(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Register the serving views for SQL users of the session; returns each view's name and number of rows."""
+    as_of = _as_of(spark, data_dir, as_of)
+    skilled = _skilled(spark, data_dir)
+    names = V.register_views(skilled.drop("skills"), G.dim_skills(skilled), G.skill_trends(skilled), as_of)
+    counts = [spark.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("view_name"), "row_count")
+              for n in names]
+    return reduce(DataFrame.unionByName, counts)
+
+
+# Job-market reports -------------------------------------------------------
+
+def employer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is actively hiring: new postings and re-sightings per employer and week."""
+    return M.employer_activity(bronze(spark, data_dir))
+
+
+def daily_open_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the job market: open, opened and closed postings per board and day."""
+    return M.daily_open_postings(bronze(spark, data_dir))
+
+
+def district_skill_demand(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Which skills each district asked for in the last 30 days."""
+    return M.district_skill_demand(_skilled(spark, data_dir), _as_of(spark, data_dir, as_of))
+
+
+def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which skills employers ask for together."""
+    return M.skill_pairs(_skilled(spark, data_dir))
+
+
 # Listing pages ------------------------------------------------------------
 
 def pages(spark, data_dir) -> DataFrame:

@@ -6,7 +6,7 @@ import oracle
 from jobtide.plans import reports
 from jobtide.plans.report_sql import REPORT_SQL
 
-AS_OF = {"jobs_by_district", "trending_skills", "top_trending_skills"}
+AS_OF = {"jobs_by_district", "trending_skills", "top_trending_skills", "register_serving_views", "district_skill_demand"}
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
