@@ -1,63 +1,113 @@
 """Conversations from messages that quote each other.
 
 A reply repeats what it answers behind ``>`` marks, one for each level. The
-passages of every level are normalised and hashed, and joined to the messages
-whose own text has that hash. The message quoted at the lowest level is the
-one replied to. Conversations come out in reply order and without quotes.
-
-Everything is DataFrame operations. Messages with equal text are first reduced
-to the earliest one, so a text that many messages share adds no pairs.
+passages of every level are normalised and hashed, as are those of each
+message's own text. The message quoted at the lowest level is the one replied
+to. Conversations come out in reply order and without quotes.
+
+Everything is DataFrame operations. Where many messages have the same text, a
+quotation belongs to the nearest one before it. That one is found by a running
+maximum over the messages with a passage, in order of time, so a text that many
+messages share adds no pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.llm.store import stored
 
+#: Passages that hold more than one in ``RARE`` of a sample of rows are spread over ``CELLS`` ranges of messages.
+SAMPLE, RARE, CELLS = 200_000, 1000, 256
+#: Stands for lines of other levels; counts as white space in messages.
+GAP = "\x01"
+
 
 def _lines(text: Column) -> Column:
-    """Each line as its quote level and its text without the marks."""
+    """Each line as its quote level, its text without the marks, and that without regard to case and white space."""
     marks = r"^((?:[ \t]*>)*)[ \t]?"
-    return F.transform(F.split(F.coalesce(text, F.lit("")), "\r?\n"), lambda line: F.struct(
+    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\r?\n"), lambda line: F.struct(
         F.length(F.regexp_replace(F.regexp_extract(line, marks, 1), r"[ \t]", "")).alias("level"),
         F.regexp_replace(line, marks, "").alias("words")))
+    return F.transform(lines, lambda x: F.struct(x["level"].alias("level"), x["words"].alias("words"), F.trim(
+        F.regexp_replace(F.lower(x["words"]), rf"[\s{GAP}]+", " ")).alias("plain")))
+
+
+def _levels(lines: Column) -> Column:
+    """Each quote level with its normalised lines; a gap stands for every line of another level."""
+    return F.transform(F.array_distinct(F.transform(lines, lambda x: x["level"])), lambda n: F.struct(
+        n.alias("level"), F.array_join(F.transform(lines, lambda x: F.when(x["level"] == n, x["plain"])
+                                                   .otherwise(GAP)), "\n").alias("text")))
+
 
+def _joined(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, rf"[ \n{GAP}]+", " "))
 
-def _at_level(lines: Column, level: Column) -> Column:
-    """The text that stands at one quote level, its lines joined."""
-    return F.array_join(F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["words"]), "\n")
 
+def _passages(levels: Column) -> Column:
+    """(level, passage, size) of the text of each level, alone and together with what it quotes itself."""
+    def of_level(one: Column) -> Column:
+        whole = _joined(one["text"])
+        below = F.filter(levels, lambda x: x["level"] == one["level"] + 1)
+        quoting = F.transform(below, lambda x: F.concat(whole, F.lit(GAP), _joined(x["text"])))
+        texts = F.when(whole != "", F.concat(F.array(whole), quoting)).otherwise(F.array().cast("array<string>"))
+        return F.transform(F.array_distinct(texts), lambda t: F.struct(
+            one["level"].alias("level"), F.xxhash64(t).alias("passage"), F.length(t).alias("size")))
 
-def _passage_hash(text: Column) -> Column:
-    """128 bits of a passage without regard to case and white space; null for passages without words."""
-    plain = F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
-    return F.when(plain != "", F.substring(F.sha2(plain, 256), 1, 32))
+    return F.flatten(F.transform(levels, of_level))
+
+
+def _nearest_before(passages: DataFrame) -> DataFrame:
+    """(message_id, level, size, parent_id): each quoted passage and the last message before with it as its own text.
+
+    A passage that very many messages share is spread over ranges of messages;
+    the last message of each range is then enough to continue from one to the next.
+    """
+    n = passages.count()
+    some = passages.sample(min(1.0, SAMPLE / max(n, 1)), seed=1)
+    common = [r.passage for r in some.groupBy("passage").count()
+              .filter(F.col("count") > min(n, SAMPLE) / RARE).orderBy(F.desc("count")).limit(RARE).collect()]
+    bounds = some.approxQuantile("message_id", [i / CELLS for i in range(1, CELLS)], 0.001) if common else []
+    ranges = F.array(*(F.lit(int(b)) for b in sorted(set(bounds)))).cast("array<long>")
+    placed = passages.withColumn("cell", F.when(F.col("passage").isin(common), F.size(
+        F.filter(ranges, lambda b: b <= F.col("message_id")))).otherwise(0))
+
+    own = F.when(F.col("level") == 0, F.col("message_id"))
+    # A message's own text comes after what it quotes, so that it is never its own parent.
+    so_far = (Window.partitionBy("passage", "size", "cell").orderBy("message_id", F.desc("level"))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = placed.withColumn("near", F.max(own).over(so_far)).filter("level > 0")
+    lasts = (placed.filter((F.col("level") == 0) & F.col("passage").isin(common))
+             .groupBy("passage", "size", "cell").agg(F.max("message_id").alias("last"))
+             .groupBy("passage", "size").agg(F.collect_list("last").alias("lasts")))
+    before = F.array_max(F.filter("lasts", lambda x: x < F.col("message_id")))
+    return (found.join(F.broadcast(lasts), ["passage", "size"], "left")
+            .select("message_id", "level", "size", F.coalesce("near", before).alias("parent_id"))
+            .filter("parent_id is not null"))
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
     """(message_id, parent_id, level, text): each message without quotes, and the message it answers.
 
     ``messages`` has ``message_id``, which orders messages in time, and
-    ``text``. The parent is the earliest message before it whose own text is
-    quoted, at the lowest level that has one; null if there is none. Null
-    texts read as empty. Rows with a null or repeated id count once.
+    ``text``. The parent is a message before it whose own text is quoted, at
+    the lowest level that has one; null if there is none. Of several, the one
+    with the longest passage in common is taken, where what it quotes itself
+    counts too, and then the nearest. Null texts read as empty. Rows with a
+    null or repeated id count once.
     """
     one = messages.groupBy("message_id").agg(F.min("text").alias("text")).filter("message_id is not null")
-    parsed = stored(one.select("message_id", _lines(F.col("text")).alias("lines")).select(
-        "message_id", F.trim(_at_level(F.col("lines"), F.lit(0))).alias("text"),
-        F.transform(F.array_sort(F.array_distinct(F.filter(F.transform("lines", lambda x: x["level"]),
-                                                           lambda n: n > 0))),
-                    lambda n: F.struct(n.alias("level"), _passage_hash(_at_level(F.col("lines"), n)).alias("passage"))
-                    ).alias("quotes")), "messages")
-    originals = (parsed.select(_passage_hash(F.col("text")).alias("passage"), "message_id")
-                 .filter("passage is not null").groupBy("passage").agg(F.min("message_id").alias("parent_id")))
-    quoted = parsed.select("message_id", F.inline("quotes")).filter("passage is not null")
-    parents = (quoted.join(originals, "passage").filter("parent_id < message_id")
-               .groupBy("message_id").agg(F.min(F.struct("level", "parent_id")).alias("found"))
-               .select("message_id", "found.*"))
-    return parsed.drop("quotes").join(parents, "message_id", "left").select(
+    parsed = stored(one.select("message_id", _lines(F.col("text")).alias("lines"))
+                    .select("message_id", "lines", _levels(F.col("lines")).alias("levels"))
+                    .select("message_id", F.trim(F.array_join(F.transform(F.filter(
+                        "lines", lambda x: x["level"] == 0), lambda x: x["words"]), "\n")).alias("text"),
+                        _passages(F.col("levels")).alias("passages")), "messages")
+    parents = (_nearest_before(parsed.select("message_id", F.inline("passages")))
+               .groupBy("message_id").agg(F.min(F.struct("level", -F.col("size"), -F.col("parent_id"), "parent_id"))
+                                          .alias("found"))
+               .select("message_id", "found.parent_id", "found.level"))
+    return parsed.drop("passages").join(parents, "message_id", "left").select(
         "message_id", "parent_id", "level", "text")
 
 

@@ -103,6 +103,22 @@ def test_quotations_link_replies(spark):
     assert quotes.conversations(spark.createDataFrame([], "message_id long, text string")).count() == 0
 
 
+def _parents(spark, rows):
+    found = quotes.link_quotations(spark.createDataFrame(rows, "message_id long, text string"))
+    return {r.message_id: r.parent_id for r in found.collect()}
+
+
+def test_replies_to_equal_texts_stay_in_their_conversations(spark):
+    # Made-up messages for the test: three conversations with the same greeting, the last two at the same time.
+    rows = [(1, "Hello!"), (2, "> Hello!\nWho is it?"), (10, "Hello!"), (11, "> Hello!\nGood day."),
+            (20, "Any news?"), (21, "Is it late?"), (22, "> Any news?\nNo."), (23, "> Is it late?\nNo."),
+            (24, ">> Any news?\n> No.\nA pity."), (25, ">> Is it late?\n> No.\nFine."), (26, "> Hello!\n> Hello!\nHello!")]
+    assert _parents(spark, rows) == {1: None, 2: 1, 10: None, 11: 10, 20: None, 21: None, 22: 20, 23: 21, 24: 22, 25: 23,
+                                     26: None}
+    many = [(i, "Thanks." if i % 2 else "> Thanks.\nWelcome.") for i in range(1, 3000)]
+    assert _parents(spark, many) == {i: None if i % 2 else i - 1 for i, _ in many}
+
+
 def test_neighbours_reach_brute_force(spark):
     draw = np.random.default_rng(8)
     vectors = draw.standard_normal((1500, 16))
