@@ -2,8 +2,10 @@
 
 A reply repeats what it answers behind ``>`` marks, one for each level. The
 passages of every level are normalised and hashed, as are those of each
-message's own text. The message quoted at the lowest level is the one replied
-to. Conversations come out in reply order and without quotes.
+message's own text: the whole, blocks between other levels, paragraphs, lines
+and sentences, so that a reply may quote parts, or answer part by part. The
+message quoted at the lowest level is the one replied to. Conversations come
+out in reply order and without quotes.
 
 Everything is DataFrame operations. Where many messages have the same text, a
 quotation belongs to the nearest one before it. That one is found by a running
@@ -22,6 +24,10 @@ from jobtide.llm.store import stored
 SAMPLE, RARE, CELLS = 200_000, 1000, 256
 #: Stands for lines of other levels; counts as white space in messages.
 GAP = "\x01"
+#: Where the text of one level is cut into blocks, paragraphs, lines and sentences.
+BLOCKS, PARTS = GAP, (rf"\n\n+|{GAP}", rf"[\n{GAP}]", rf"(?<=[.!?。！？])[ \n]|\n\n+|{GAP}")
+#: A part of a quoted block counts from this many characters, as shorter ones ("Hello,") say little about their source.
+MIN_PART = 20
 
 
 def _lines(text: Column) -> Column:
@@ -31,7 +37,7 @@ def _lines(text: Column) -> Column:
         F.length(F.regexp_replace(F.regexp_extract(line, marks, 1), r"[ \t]", "")).alias("level"),
         F.regexp_replace(line, marks, "").alias("words")))
     return F.transform(lines, lambda x: F.struct(x["level"].alias("level"), x["words"].alias("words"), F.trim(
-        F.regexp_replace(F.lower(x["words"]), rf"[\s{GAP}]+", " ")).alias("plain")))
+        F.regexp_replace(F.lower(x["words"]), rf"[\s{GAP}]{{2,}}|[^\S ]|{GAP}", " ")).alias("plain")))
 
 
 def _levels(lines: Column) -> Column:
@@ -42,17 +48,23 @@ def _levels(lines: Column) -> Column:
 
 
 def _joined(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, rf"[ \n{GAP}]+", " "))
+    return F.trim(F.regexp_replace(text, rf"[ \n{GAP}]{{2,}}|[\n{GAP}]", " "))
 
 
 def _passages(levels: Column) -> Column:
-    """(level, passage, size) of the text of each level, alone and together with what it quotes itself."""
+    """(level, passage, size) of the text of each level, alone and together with what it quotes itself, and its parts."""
+    def cut(text: Column, at: str) -> Column:
+        return F.transform(F.split(text, at), _joined)
+
     def of_level(one: Column) -> Column:
         whole = _joined(one["text"])
         below = F.filter(levels, lambda x: x["level"] == one["level"] + 1)
         quoting = F.transform(below, lambda x: F.concat(whole, F.lit(GAP), _joined(x["text"])))
-        texts = F.when(whole != "", F.concat(F.array(whole), quoting)).otherwise(F.array().cast("array<string>"))
-        return F.transform(F.array_distinct(texts), lambda t: F.struct(
+        parts = F.filter(F.concat(*(cut(one["text"], at) for at in PARTS)),
+                         lambda t: (one["level"] == 0) | (F.length(t) >= MIN_PART))
+        texts = F.when(whole != "", F.concat(F.array(whole), quoting, cut(one["text"], BLOCKS), parts))
+        some = F.filter(F.array_distinct(F.coalesce(texts, F.array().cast("array<string>"))), lambda t: t != "")
+        return F.transform(some, lambda t: F.struct(
             one["level"].alias("level"), F.xxhash64(t).alias("passage"), F.length(t).alias("size")))
 
     return F.flatten(F.transform(levels, of_level))
@@ -91,8 +103,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     """(message_id, parent_id, level, text): each message without quotes, and the message it answers.
 
     ``messages`` has ``message_id``, which orders messages in time, and
-    ``text``. The parent is a message before it whose own text is quoted, at
-    the lowest level that has one; null if there is none. Of several, the one
+    ``text``. The parent is a message before it whose own text is quoted, whole
+    or in part, at the lowest level that has one; null if there is none. Of several, the one
     with the longest passage in common is taken, where what it quotes itself
     counts too, and then the nearest. Null texts read as empty. Rows with a
     null or repeated id count once.

@@ -119,6 +119,15 @@ def test_replies_to_equal_texts_stay_in_their_conversations(spark):
     assert _parents(spark, many) == {i: None if i % 2 else i - 1 for i, _ in many}
 
 
+def test_replies_may_quote_parts(spark):
+    # Made-up messages for the test: a part, parts with answers between, lines broken anew, and an answer from between.
+    rows = [(1, "Dear all,\n\nthe trip starts on Monday. Bring a coat.\n\nWhere do we sleep?"), (2, "Dear all,\n\nlunch is ready."),
+            (3, "> Where do we sleep?\nIn a hut."), (5, "> the trip starts\n> on Monday. Bring a\n> coat.\nWhy?"),
+            (4, "> the trip starts on Monday.\nEarly?\n> Bring a coat.\nAnd boots?\n\n> Where do we sleep?\nIn tents?"),
+            (6, "> And boots?\nYes."), (7, "> Dear all,\n> something never said\nHm.")]
+    assert _parents(spark, rows) == {1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: 4, 7: None}
+
+
 def test_neighbours_reach_brute_force(spark):
     draw = np.random.default_rng(8)
     vectors = draw.standard_normal((1500, 16))
