@@ -16,9 +16,15 @@ from jobtide.llm.store import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text or letters, or with no language more likely than all others together."""
+    """Drop documents without text or letters, or with no language more likely than all others together.
+
+    Without any labels to learn from, only the former are dropped and ``lang`` stays as it is.
+    """
     prepare(spark)
-    judge = language.language_of(spark, language.train(docs))
+    trees = language.train(docs)
+    if trees is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    judge = language.language_of(spark, trees)
     judged = docs.withColumn("_found", judge("text"))
     known = (F.col("_found.lang_pred") != language.UNKNOWN) & (F.col("_found.score") > 0.5)
     return judged.filter(known).withColumn("lang", F.col("_found.lang_pred")).select(*docs.columns)

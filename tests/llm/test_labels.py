@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from jobtide.llm import language, neighbours, pii, quotes, urls
 from jobtide.llm.tagger import Tagger
 
@@ -27,6 +28,12 @@ def test_languages_of_held_out_texts(documents, data_root, spark):
     assert language.identify(documents({1: "a"}), None).first().lang_pred == "und"
 
 
+def test_unlabelled_texts_with_letters_stay(documents, spark):
+    docs = documents({1: "a plain text", 2: None, 3: "12 !?", 4: "中"}, lang=None)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert {r.doc_id: r.lang for r in kept} == {1: None, 4: None}
+
+
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
 
