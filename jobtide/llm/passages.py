@@ -1,9 +1,9 @@
 """Passages that repeat across documents, found by paragraph MinHash banding.
 
-Texts are cut into short paragraphs: whole sentences, until at least
-``MIN_WORDS`` words are reached. Where a cut falls depends on the words around
-it alone, so a passage copied into the middle of another text is cut there as
-in its source. Then:
+Texts are cut into short paragraphs, at ends of sentences and lines if there are
+any nearby. Where a cut falls depends on the ``REACH`` words on each side alone,
+so a passage copied into the middle of another text is cut there as in its
+source, with or without punctuation. Then:
 
 1. Paragraphs get MinHash bands over five-word shingles, tuned so that nearly
    every pair at the similarity threshold shares a band.
@@ -32,7 +32,8 @@ from jobtide.llm.store import stored, text_batches
 from jobtide.llm.wordspans import mix, span_hash, split_words
 
 SHINGLE = 5
-MIN_WORDS = 8
+#: A cut is the best place for one among so many words on each side; paragraphs have more words than this.
+REACH = 4
 #: Blocks of the candidate filter: at most 64 MB on each worker.
 MAX_BLOCKS = 1 << 23
 PART_ROWS = 256
@@ -54,24 +55,25 @@ class Paragraphs:
     def __init__(self, texts: list[str]):
         words = split_words(texts)
         n = words.hash.size
-        last = words.data[words.end - 1]
-        stop = np.isin(last, np.frombuffer(b".!?:;", np.uint8)) | (words.hash & np.uint64(31) == 0)
+        stop = np.isin(words.data[words.end - 1], np.frombuffer(b".!?:;", np.uint8))
         lines = np.concatenate(([0], np.cumsum(words.data == 10)))
         text_end = np.ones(n, bool)
         if n:
             stop[:-1] |= lines[words.start[1:]] != lines[words.end[:-1]]
             text_end[:-1] = words.text[1:] != words.text[:-1]
-        marks, ends = np.flatnonzero(stop | text_end), np.flatnonzero(text_end)
-        begins = np.concatenate(([0], marks[:-1] + 1)) if n else np.zeros(0, int)
-        wanted = np.searchsorted(marks, begins + MIN_WORDS - 1)
-        limit = np.searchsorted(marks, ends)[np.searchsorted(ends, begins)]
-        jump = np.minimum(wanted, limit).tolist()
-        first, at = [], 0
-        while at < len(jump):
-            first.append(at)
-            at = jump[at] + 1
-        self.first = begins[first]
-        self.last = marks[[jump[i] for i in first]] if first else np.zeros(0, int)
+        # The lowest rank around is the cut. Ranks come from two words, as single ones recur too often.
+        rank = words.hash.copy()
+        rank[1:] += words.hash[:-1] * np.uint64(3)
+        rank = mix(rank) >> np.where(stop, 32, 0).astype(np.uint64)
+        cut = np.ones(n, bool)
+        for step in range(1, REACH + 1):
+            near = words.text[step:] == words.text[:-step]
+            lower = rank[step:] < rank[:-step]
+            cut[:-step] &= near & ~lower
+            cut[step:] &= near & lower
+            cut[:step] = cut[max(n - step, 0):] = False
+        self.last = np.flatnonzero(cut | text_end)
+        self.first = np.concatenate(([0], self.last[:-1] + 1)) if n else np.zeros(0, int)
         self.words = self.last - self.first + 1
         self.text = words.text[self.first]
         self.number = np.arange(self.first.size) - np.searchsorted(self.text, self.text)

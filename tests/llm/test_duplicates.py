@@ -113,6 +113,17 @@ def test_passages_inside_other_texts_are_found_once(documents):
     assert passages.repeated_passages(documents({})).count() == 0
 
 
+def test_passages_without_punctuation_are_found(documents):
+    draw = random.Random(12)
+    texts = {}
+    for i in range(60):
+        shared = _words(draw, 50 + i // 2)
+        for doc_id in (i, 100 + i):
+            texts[doc_id] = f"{_words(draw, draw.randint(20, 60))} {shared} {_words(draw, draw.randint(20, 60))}"
+    found = passages.repeated_passages(documents(texts)).collect()
+    assert {r.doc_id: r.kept_doc_ids for r in found} == {100 + i: [i] for i in range(60)}
+
+
 def test_bands_reach_the_wanted_recall():
     bands, rows = passages.tune_bands(0.8, 0.98)
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.98 and (bands, rows) == (4, 2)
