@@ -13,10 +13,11 @@ import zlib
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobtide.llm import bpe, language, neighbours, packing, passages, pii, simhash, urls, weighted
+from jobtide.llm import (bpe, centroids, language, neighbours, packing, passages, pii, shards, simhash, urls, weighted,
+                         whitening)
 from jobtide.llm.store import text_batches
 from jobtide.session import configure
 
@@ -124,3 +125,28 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and the group of near-duplicates it belongs to."""
     found = simhash.near_duplicates(table(spark, data_dir, "documents"), shingle=3, max_bits=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of 40 centroids for every vector, with the cost of its cluster and of all, and the centroid's checksum."""
+    members, clusters = centroids.cluster_vectors(table(spark, data_dir, "embeddings"))
+    listed = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    marked = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"),
+                             F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+                             F.sha2(listed, 256).alias("centroid_sha256"))
+    return members.join(F.broadcast(marked), "cluster").select("vec_id", *[c for c in members.columns if c != "vec_id"],
+                                                               "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in one of 40 shards of nearly equal bytes."""
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    found = shards.shard_documents(table(spark, data_dir, "documents"), carried={"text_crc32": checksum})
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"), "tokens")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every vector; ``deviation`` is null where it exceeds a long."""
+    found = whitening.whiten(table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
