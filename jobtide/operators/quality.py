@@ -7,8 +7,9 @@ others; the report has one (check, observed, passed) row per check.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +76,37 @@ def run_quality_checks(spark: SparkSession, jobs: DataFrame, dim_skills: DataFra
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def _row_rules(table: str, constraints=SERVING_CONSTRAINTS) -> dict[str, Column]:
+    """Constraint name -> whether a row of ``table`` breaks it, for lengths and NOT NULL."""
+    spec = constraints[table]
+    return ({f"{table}.{c}.max_length": F.coalesce(F.length(c) > limit, F.lit(False))
+             for c, limit in spec.get("max_length", {}).items()}
+            | {f"{table}.{c}.not_null": F.col(c).isNull() for c in spec.get("not_null", [])})
+
+
+def mark_refused(tables: dict[str, DataFrame], constraints=SERVING_CONSTRAINTS) -> dict[str, DataFrame]:
+    """The serving tables with ``broken_rules``: the ascending names of the constraints for which a row is refused.
+
+    These are lengths, NOT NULL, and references to a row that is itself refused.
+    Repeated keys are not refused here; silver and gold have none. Rows that can
+    be loaded have an empty list.
+    """
+    marked = {}
+    for table, df in tables.items():
+        names = [F.when(broken, F.lit(name)) for name, broken in _row_rules(table, constraints).items()]
+        marked[table] = df.withColumn("broken_rules", F.array_sort(F.array_compact(F.array(*names))))
+    for table in tables:
+        for column, (parent, parent_column) in constraints[table].get("references", {}).items():
+            gone = (marked[parent].filter(F.size("broken_rules") > 0)
+                    .select(F.col(parent_column).alias(column), F.array(F.lit(f"{table}.{column}.references")).alias("_more"))
+                    .distinct())
+            more = F.coalesce("_more", F.array().cast("array<string>"))
+            marked[table] = (marked[table].join(gone, column, "left")
+                             .withColumn("broken_rules", F.array_sort(F.concat("broken_rules", more)))
+                             .select(*tables[table].columns, "broken_rules"))
+    return marked
+
+
 def check_constraints(tables: dict[str, DataFrame], constraints=SERVING_CONSTRAINTS) -> DataFrame:
     """Violation counts of every serving-table constraint, met ones included.
 
@@ -82,44 +114,40 @@ def check_constraints(tables: dict[str, DataFrame], constraints=SERVING_CONSTRAI
     limit; ``<table>.<column>.not_null`` counts NULLs; ``<table>.primary_key``
     and ``<table>.unique`` count rows beyond the first of each repeated key,
     ignoring keys with a NULL part; ``<table>.<column>.references`` counts
-    child rows whose key is absent from the parent. All per-row counts of a
-    table are one aggregate; each key check is one grouped aggregate.
+    child rows whose key is absent from the parent.
+
+    Each table is computed once: its rows are grouped by key with their
+    violations, and everything else is counted on the groups. A table that
+    references another is grouped on by the reference and joined to its parent.
     """
-    parts = []
+    grouped = {}
+    for table, spec in constraints.items():
+        kind = "primary_key" if "primary_key" in spec else "unique"
+        broken = [F.count_if(rule).alias(name) for name, rule in _row_rules(table, constraints).items()]
+        whole_key = F.lit(True)
+        for column in spec[kind]:
+            whole_key = whole_key & F.col(column).isNotNull()
+        groups = tables[table].groupBy(*spec[kind]).agg(F.count(F.lit(1)).alias("_rows"), *broken)
+        grouped[table] = groups.withColumn(f"{table}.{kind}", F.when(whole_key, F.col("_rows") - 1).otherwise(0))
+
+    def counts(df: DataFrame) -> list[str]:
+        return [name for name in df.columns if "." in name]
+
     for table, spec in constraints.items():
-        df = tables[table]
-        exprs = []
-        for column, limit in spec.get("max_length", {}).items():
-            exprs.append(F.count_if(F.length(column) > limit).alias(f"{table}.{column}.max_length"))
-        for column in spec.get("not_null", []):
-            exprs.append(F.count_if(F.col(column).isNull()).alias(f"{table}.{column}.not_null"))
-        if exprs:
-            row = df.agg(*exprs)
-            names = row.columns
-            parts.append(row.select(F.explode(F.array(*[
-                F.struct(F.lit(n).alias("constraint_name"), F.col(f"`{n}`").cast("long").alias("violations"))
-                for n in names])).alias("c")).select("c.*"))
-        for kind in ("primary_key", "unique"):
-            if kind in spec:
-                keys = spec[kind]
-                not_null = None
-                for k in keys:
-                    cond = F.col(k).isNotNull()
-                    not_null = cond if not_null is None else not_null & cond
-                extra = (df.filter(not_null).groupBy(*keys).count()
-                         .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("violations")))
-                parts.append(extra.select(F.lit(f"{table}.{kind}").alias("constraint_name"), "violations"))
-        for column, (parent, parent_col) in spec.get("references", {}).items():
-            parent_keys = tables[parent].select(F.col(parent_col).alias(column)).distinct()
-            orphans = (df.filter(F.col(column).isNotNull())
-                       .join(parent_keys, column, "left_anti")
-                       .agg(F.count(F.lit(1)).cast("long").alias("violations")))
-            parts.append(orphans.select(F.lit(f"{table}.{column}.references").alias("constraint_name"),
-                                        "violations"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        for column, (parent, parent_column) in spec.get("references", {}).items():
+            child = grouped.pop(table)
+            links = (child.groupBy(F.col(column).alias("_reference"))
+                     .agg(*[F.sum(f"`{name}`").alias(name) for name in counts(child)], F.sum("_rows").alias("_links")))
+            both = grouped[parent].join(links, F.col(parent_column) == F.col("_reference"), "full")
+            orphans = F.when(F.col("_rows").isNull() & F.col("_reference").isNotNull(), F.col("_links")).otherwise(0)
+            grouped[parent] = both.withColumn(f"{table}.{column}.references", orphans).drop("_reference", "_links")
+    reports = []
+    for df in grouped.values():
+        totals = df.agg(*[F.coalesce(F.sum(f"`{name}`"), F.lit(0)).alias(name) for name in counts(df)])
+        reports.append(totals.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("constraint_name"), F.col(f"`{name}`").cast("long").alias("violations"))
+            for name in totals.columns]))))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def stage_counts(bronze: DataFrame, silver: DataFrame) -> DataFrame:

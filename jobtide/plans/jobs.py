@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from jobtide import rules
 from jobtide.operators import gold as G
 from jobtide.operators import quality as Q
 from jobtide.operators import silver as S
-from jobtide.schemas import RECORD_FIELDS, SILVER_COLUMNS
+from jobtide.operators.history import posting_history
+from jobtide.schemas import RECORD_FIELDS, SERVING_CONSTRAINTS, SILVER_COLUMNS
 from jobtide.sources import bronze as B
 from jobtide.sources import files as FS
 from jobtide.sources import jdbc as X
@@ -38,6 +40,14 @@ COUNT_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType(), False),
 ])
 
+# Refused rows of the serving tables: the keys of all six, and the whole row as JSON.
+REFUSED = T.StructType([T.StructField(name, kind) for name, kind in [
+    ("table_name", T.StringType()), ("job_id", T.StringType()), ("skill_name", T.StringType()),
+    ("company_normalized", T.StringType()), ("post_date", T.DateType()), ("source", T.StringType()),
+    ("district", T.StringType()), ("category", T.StringType()), ("broken_rules", T.ArrayType(T.StringType())),
+    ("row", T.StringType())]])
+UNCUT = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 # Landing ----------------------------------------------------------------
 
@@ -213,6 +223,13 @@ def merge_silver_day(spark: SparkSession, bronze: DataFrame, silver_path: str, r
     return merge_into_silver(spark, day, silver_path, now)
 
 
+def build_posting_history(spark: SparkSession, bronze: DataFrame, history_path: str) -> DataFrame:
+    """Write every version of each posting as a table, replacing its previous contents, and return it."""
+    history = posting_history(bronze)
+    Y.write_table(history, history_path)
+    return Y.scan_table(spark, history_path, history.schema)
+
+
 # Gold -------------------------------------------------------------------
 
 def gold_frames(skilled: DataFrame) -> dict[str, DataFrame]:
@@ -249,19 +266,48 @@ def read_gold(spark: SparkSession, gold_root: str) -> dict[str, DataFrame]:
 
 # Export -----------------------------------------------------------------
 
+def split_serving_rows(spark: SparkSession, silver: DataFrame, gold: dict[str, DataFrame], root: str,
+                       now=None) -> DataFrame:
+    """Separate what the serving tables would refuse from what can be loaded; returns the refused rows.
+
+    The loadable rows of each table go to ``<root>/<table>``, in its serving shape.
+    Refused rows go to one side table, ``<root>/refused``: table name, key, broken
+    rules, and the whole row, uncut, as JSON. Together they are all candidates.
+    Each write replaces the previous contents.
+    """
+    marked = Q.mark_refused(X.serving_tables(silver, gold, now))
+    refused = []
+    for name, df in marked.items():
+        loadable = df.filter(F.size("broken_rules") == 0).drop("broken_rules")
+        Y.write_table(loadable, f"{root.rstrip('/')}/{name}")
+        spec = SERVING_CONSTRAINTS[name]
+        key = spec.get("primary_key") or spec["unique"]
+        columns = [c for c in df.columns if c != "broken_rules"]
+        refused.append(df.filter(F.size("broken_rules") > 0).select(
+            F.lit(name).alias("table_name"),
+            *[(F.col(c) if c in key else F.lit(None)).cast(REFUSED[c].dataType).alias(c) for c in REFUSED.names[1:-2]],
+            "broken_rules", F.to_json(F.struct(*columns), UNCUT).alias("row")))
+    Y.write_table(reduce(DataFrame.unionByName, refused), f"{root.rstrip('/')}/refused")
+    return Y.scan_table(spark, f"{root.rstrip('/')}/refused", REFUSED)
+
+
 def export_serving_tables(spark: SparkSession, silver: DataFrame, gold: dict[str, DataFrame],
                           url: str, properties: dict | None = None, now=None,
-                          cascade_truncate: bool = False) -> DataFrame:
-    """Load the six serving tables over JDBC, truncating each, parents first.
+                          cascade_truncate: bool = False, split_root: str | None = None) -> DataFrame:
+    """Load the six serving tables over JDBC, truncating each, parents first, and set aside refused rows.
 
-    Returns (table_name, row_count) read back from the database.
+    ``split_root`` is where :func:`split_serving_rows` keeps loadable and refused
+    rows, by default a fresh folder under the session's checkpoint folder. Returns
+    (table_name, row_count, rejected_count); rows are counted in the database.
     """
-    tables = X.serving_tables(silver, gold, now)
+    root = split_root or scratch_path(spark, "export")
+    refused = split_serving_rows(spark, silver, gold, root, now).groupBy("table_name").count()
+    rejected = {r["table_name"]: r["count"] for r in refused.collect()}
     counts = []
-    for name in X.LOAD_ORDER:
-        X.export_table(tables[name], url, name, properties, cascade_truncate)
-        counts.append((name, X.read_table(spark, url, name, properties).count()))
-    return spark.createDataFrame(counts, COUNT_SCHEMA)
+    for name, df in X.serving_tables(silver, gold, now).items():
+        X.export_table(Y.scan_table(spark, f"{root}/{name}", df.schema), url, name, properties, cascade_truncate)
+        counts.append((name, X.read_table(spark, url, name, properties).count(), rejected.get(name, 0)))
+    return spark.createDataFrame(counts, "table_name string, row_count long, rejected_count long")
 
 
 # Quality ----------------------------------------------------------------

@@ -17,6 +17,7 @@ same rule tables the Spark expressions use.
 from __future__ import annotations
 
 from jobtide import rules
+from jobtide.schemas import SERVING_CONSTRAINTS
 
 W = r"[\p{L}\p{N}_]"
 NW = r"[^\p{L}\p{N}_]"
@@ -224,6 +225,32 @@ FROM jws WHERE list_contains(skills, 'python')""")
 LATEST_JOBS_FOR_SKILL_SQL = _with("""SELECT job_id, title, company, district, job_url, scraped_at
 FROM jws WHERE list_contains(skills, 'python') ORDER BY scraped_at DESC NULLS FIRST, job_id LIMIT 20""")
 
+# Counting the values that differ from the ones before them numbers the versions.
+BUILD_POSTING_HISTORY_SQL = _with("""SELECT job_id, version, any_value(title) AS title, any_value(company) AS company,
+       any_value(location) AS location, any_value(job_url) AS job_url, any_value(category) AS category,
+       any_value(functional_area_id) AS functional_area_id, min(scraped_ts) AS valid_from,
+       lead(min(scraped_ts)) OVER (PARTITION BY job_id ORDER BY version) AS valid_to
+FROM (SELECT *, sum(CASE WHEN state IS NOT DISTINCT FROM before THEN 0 ELSE 1 END)
+             OVER (PARTITION BY job_id ORDER BY scraped_ts) AS version
+      FROM (SELECT *, lag(state) OVER (PARTITION BY job_id ORDER BY scraped_ts) AS before
+            FROM (SELECT *, [title, company, location, job_url, category, functional_area_id] AS state
+                  FROM keyed WHERE scraped_ts IS NOT NULL
+                  QUALIFY row_number() OVER (PARTITION BY job_id, scraped_ts ORDER BY title NULLS FIRST, company NULLS FIRST,
+                      location NULLS FIRST, job_url NULLS FIRST, category NULLS FIRST, functional_area_id NULLS FIRST) = 1)))
+GROUP BY job_id, version""")
+MERGE_REPOSTS_SQL = f"""WITH adverts AS (
+  SELECT {company_sql('company')} AS company_normalized, {title_sql('title')} AS title_normalized, source, source_job_id,
+         {timestamp_sql('scraped_at')} AS ts FROM bronze_sightings),
+marked AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER one <= INTERVAL 720 HOUR THEN 0 ELSE 1 END AS new
+  FROM adverts WHERE company_normalized IS NOT NULL AND title_normalized IS NOT NULL AND ts IS NOT NULL
+  WINDOW one AS (PARTITION BY company_normalized, title_normalized ORDER BY ts)),
+numbered AS (
+  SELECT *, sum(new) OVER (PARTITION BY company_normalized, title_normalized ORDER BY ts) AS opening FROM marked)
+SELECT company_normalized, title_normalized, min(ts) AS first_seen, max(ts) AS last_seen,
+       count(DISTINCT (source, source_job_id)) AS postings
+FROM numbered GROUP BY company_normalized, title_normalized, opening"""
+
 _SEEN_CTE = f"""seen AS (SELECT DISTINCT {company_sql('company')} AS company_normalized, source, source_job_id,
        {timestamp_sql('scraped_at')} AS ts FROM bronze_sightings)"""
 EMPLOYER_ACTIVITY_SQL = f"""WITH {_SEEN_CTE},
@@ -267,18 +294,19 @@ SELECT_LISTING_PAGES_SQL = f"""SELECT page_id,
 FROM listing_pages WHERE regexp_matches(url, {_lit(_TABLE_SCOPE)}) OR regexp_matches(url, {_lit(_CARD_SCOPE)})"""
 
 
+# The key and text columns of each serving table.
+_SERVING_TABLES = {
+    "jobs": "SELECT * FROM silver",
+    "dim_skills": "SELECT skill AS skill_name, job_count FROM dim_skills",
+    "job_skills": "SELECT job_id, skill AS skill_name FROM job_skill_rows",
+    "dim_companies": "SELECT company_normalized FROM silver WHERE company_normalized IS NOT NULL GROUP BY 1",
+    "fact_daily_jobs": "SELECT CAST(scraped_at AS DATE) AS post_date, source, district, category FROM silver GROUP BY ALL",
+    "skill_trends": "SELECT CAST(week AS DATE) AS week_start, skill AS skill_name FROM skill_trends WHERE week IS NOT NULL",
+}
+
+
 def _constraint_sql() -> str:
-    from jobtide.schemas import SERVING_CONSTRAINTS
-    tables = {
-        "jobs": "SELECT * FROM silver",
-        "dim_skills": "SELECT skill AS skill_name, job_count FROM dim_skills",
-        "job_skills": "SELECT job_id, skill AS skill_name FROM job_skill_rows",
-        "dim_companies": "SELECT company_normalized FROM silver WHERE company_normalized IS NOT NULL GROUP BY 1",
-        "fact_daily_jobs": ("SELECT CAST(scraped_at AS DATE) AS post_date, source, district, category "
-                            "FROM silver GROUP BY ALL"),
-        "skill_trends": ("SELECT CAST(week AS DATE) AS week_start, skill AS skill_name FROM skill_trends "
-                         "WHERE week IS NOT NULL"),
-    }
+    tables = _SERVING_TABLES
     parts = []
     for table, spec in SERVING_CONSTRAINTS.items():
         src = f"({tables[table]})"
@@ -300,7 +328,25 @@ def _constraint_sql() -> str:
                  + "\nUNION ALL ".join(parts) + ")")
 
 
+def _refused_sql() -> str:
+    parts = []
+    columns = ["job_id", "skill_name", "company_normalized", "post_date", "source", "district", "category"]
+    for table, spec in SERVING_CONSTRAINTS.items():
+        keys = spec.get("primary_key") or spec["unique"]
+        rules = ([f"CASE WHEN length({c}) > {n} THEN '{table}.{c}.max_length' END" for c, n in spec.get("max_length", {}).items()]
+                 + [f"CASE WHEN {c} IS NULL THEN '{table}.{c}.not_null' END" for c in spec.get("not_null", [])])
+        for column, (parent, key) in spec.get("references", {}).items():
+            rules.append(f"CASE WHEN {column} IN (SELECT {key} FROM {parent}_refused) THEN '{table}.{column}.references' END")
+        kept = ", ".join(c if c in keys else f"NULL AS {c}" for c in columns)
+        parts.append(f"{table}_refused AS (SELECT '{table}' AS table_name, {kept}, "
+                     f"list_sort(list_filter([{', '.join(rules)}], lambda r: r IS NOT NULL)) AS broken_rules "
+                     f"FROM ({_SERVING_TABLES[table]}) WHERE len(broken_rules) > 0)")
+    return (_with("").rstrip() + ",\n" + ",\n".join(parts) + "\n"
+            + "\nUNION ALL ".join(f"SELECT * FROM {table}_refused" for table in SERVING_CONSTRAINTS))
+
+
 CHECK_CONSTRAINTS_SQL = _constraint_sql()
+SPLIT_SERVING_ROWS_SQL = _refused_sql()
 
 REPORT_SQL = {
     "job_skills": JOB_SKILLS_SQL,
@@ -334,4 +380,11 @@ REPORT_SQL = {
     "daily_open_postings": DAILY_OPEN_POSTINGS_SQL,
     "district_skill_demand": DISTRICT_SKILL_DEMAND_SQL,
     "skill_pairs": SKILL_PAIRS_SQL,
+    "merge_reposts": MERGE_REPOSTS_SQL,
+}
+
+# Results that a job writes and reads back.
+RUN_SQL = {
+    "build_posting_history": BUILD_POSTING_HISTORY_SQL,
+    "split_serving_rows": SPLIT_SERVING_ROWS_SQL,
 }

@@ -28,6 +28,7 @@ from jobtide.operators import market as M
 from jobtide.operators import quality as Q
 from jobtide.operators import serving as V
 from jobtide.operators import silver as S
+from jobtide.operators.history import openings
 from jobtide.schemas import BRONZE, LISTING_PAGES, RAW_FILES
 from jobtide.session import configure
 from jobtide.sources import jdbc as X
@@ -257,6 +258,11 @@ def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.skill_pairs(_skilled(spark, data_dir))
 
 
+def merge_reposts(spark: SparkSession, data_dir: str, max_gap_days: int = 30) -> DataFrame:
+    """Openings: adverts that an employer lists again under new ids, counted once."""
+    return openings(bronze(spark, data_dir), max_gap_days)
+
+
 # Listing pages ------------------------------------------------------------
 
 def pages(spark, data_dir) -> DataFrame:

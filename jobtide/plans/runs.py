@@ -60,6 +60,13 @@ def build_silver(spark: SparkSession, data_dir: str, silver_path: str | None = N
     return Y.scan_silver(spark, silver_path)
 
 
+def build_posting_history(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
+    """Every version of each stored posting, as written."""
+    configure(spark)
+    return jobs.build_posting_history(spark, load_table(spark, data_dir, "bronze_sightings"),
+                                      history_path or scratch_path(spark, "history"))
+
+
 def build_gold(spark: SparkSession, data_dir: str, gold_root: str | None = None) -> DataFrame:
     """Build the gold tables from silver; returns rows written per table."""
     configure(spark)
@@ -67,6 +74,18 @@ def build_gold(spark: SparkSession, data_dir: str, gold_root: str | None = None)
     return jobs.build_gold(spark, silver(spark, data_dir), gold_root)
 
 
+def split_serving_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Split what the serving tables would hold; returns the refused rows with the rules they break."""
+    configure(spark)
+    skilled = G.with_skills(silver(spark, data_dir)).persist()
+    try:
+        refused = jobs.split_serving_rows(spark, skilled.drop("skills"), jobs.gold_frames(skilled),
+                                          root or scratch_path(spark, "serving"))
+    finally:
+        skilled.unpersist()
+    return refused.drop("row")
+
+
 def run_quality_checks(spark: SparkSession, data_dir: str, as_of=None, min_rows: int = 0,
                        fail: bool = True) -> DataFrame:
     """Quality report on silver and dim_skills built from the stored bronze."""

@@ -12,9 +12,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Parents before children.
-LOAD_ORDER = ["jobs", "dim_skills", "job_skills", "dim_companies", "fact_daily_jobs", "skill_trends"]
-
 
 def _clock(now) -> Column:
     if now is None:
@@ -25,7 +22,7 @@ def _clock(now) -> Column:
 
 
 def serving_tables(silver: DataFrame, gold: dict[str, DataFrame], now=None) -> dict[str, DataFrame]:
-    """The six serving tables: serving column names, audit times, no nested columns.
+    """The six serving tables, parents before children: serving column names, audit times, no nested columns.
 
     ``dim_skills.skill`` becomes ``skill_name``; ``skill_trends`` gets a
     ``week_start`` date and ``skill_name`` and loses rows without a week;
