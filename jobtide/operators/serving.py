@@ -10,7 +10,8 @@ Design points:
   so search never joins silver to the bridge table. A skill filter is
   applied as that one skill's rule before the full skill list is computed.
 * Paging is ``orderBy(...).offset(o).limit(n)``, which Spark runs as a
-  per-partition top-k (``TakeOrderedAndProject``), never a global sort.
+  per-partition top-k (``TakeOrderedAndProject``), never a global sort. To go
+  deep, ``next_jobs`` continues after the last posting of a page.
 * Trend windows run over at most one row per (skill, week); ranking runs
   over at most one row per skill of the taxonomy, a proven small bound.
 """
@@ -122,6 +123,24 @@ def list_jobs(silver: DataFrame, page: int = 1, per_page: int = rules.DEFAULT_PE
     return jobs_with_skills(ordered.offset((page - 1) * per_page).limit(per_page), compat)
 
 
+def next_jobs(silver: DataFrame, scraped_at, job_id: str, per_page: int = rules.DEFAULT_PER_PAGE,
+              district=None, skill=None, search=None, compat: bool = False) -> DataFrame:
+    """The page of the filtered search that follows a given posting, by its time (or None) and ``job_id``.
+
+    Rows before it are filtered out where they are read, so a deep page costs as
+    much as the first; :func:`list_jobs` has to keep all rows that it skips. The
+    posting itself need not exist any more.
+    """
+    _check_range("per_page", per_page, 1, rules.MAX_PER_PAGE)
+    time, at = F.col("scraped_at"), F.lit(scraped_at).cast("timestamp")
+    if scraped_at is None:  # NULL times come first
+        later = time.isNotNull() | (F.col("job_id") > job_id)
+    else:
+        later = (time < at) | ((time == at) & (F.col("job_id") > job_id))
+    matching = filter_jobs(silver.filter(later), district, skill, search, compat)
+    return jobs_with_skills(newest_first(matching.select(*JOB_VIEW_COLUMNS)).limit(per_page), compat)
+
+
 def get_job(silver: DataFrame, job_id: str, compat: bool = False) -> DataFrame:
     """The posting with this exact ``job_id`` and all its skills; no row when absent."""
     return jobs_with_skills(silver.filter(F.col("job_id") == F.lit(job_id)), compat)

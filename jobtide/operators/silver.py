@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobtide import functions as J
-from jobtide.schemas import RAW_RECORD, RECORD_FIELDS, SILVER_COLUMNS
+from jobtide.schemas import RAW_RECORD, RAW_VALUES, RECORD_FIELDS, SILVER_COLUMNS, STORED_SILVER
 
 # A posting's winning raw sighting: its key, the raw record, the parsed time.
 WINNERS = T.StructType(
@@ -119,3 +119,16 @@ def silver_from_winners(winners: DataFrame, now=None, compat: bool = False) -> D
         F.col("scraped_ts").alias("scraped_at"),
         _clock(now).alias("processed_at"),
     ).select(*SILVER_COLUMNS)
+
+
+def stored_silver(winners: DataFrame, now=None) -> DataFrame:
+    """Silver rows as stored: each with the ``raw`` values of the sighting it was made from."""
+    cleaned = clean_and_normalize(winners.withColumn("raw", F.struct(*RAW_VALUES)))
+    return cleaned.withColumns({"scraped_at": F.col("scraped_ts"), "processed_at": _clock(now)}).select(*STORED_SILVER.names)
+
+
+def winners_of(stored: DataFrame) -> DataFrame:
+    """The winning raw sightings that stored silver rows were made from."""
+    raw = {name: F.col(f"raw.{name}") for name in RAW_VALUES}
+    return stored.select("job_id", *[raw.get(name, F.col(name)).alias(name) for name in RECORD_FIELDS],
+                         F.col("scraped_at").alias("scraped_ts"))

@@ -20,10 +20,11 @@ from pyspark.sql import types as T
 from jobtide import functions as J
 from jobtide import rules
 from jobtide.operators import gold as G
+from jobtide.operators import gold_merge as M
 from jobtide.operators import quality as Q
 from jobtide.operators import silver as S
 from jobtide.operators.history import posting_history
-from jobtide.schemas import RECORD_FIELDS, SERVING_CONSTRAINTS, SILVER_COLUMNS
+from jobtide.schemas import GOLD_KEYS, GOLD_SCHEMAS, RECORD_FIELDS, SERVING_CONSTRAINTS, SILVER_COLUMNS
 from jobtide.sources import bronze as B
 from jobtide.sources import files as FS
 from jobtide.sources import jdbc as X
@@ -165,26 +166,19 @@ def backfill_bronze(spark: SparkSession, files: DataFrame, start_date: str, end_
 
 # Silver -----------------------------------------------------------------
 
-def winners_path(silver_path: str) -> str:
-    """Where the raw winning sighting of each posting is kept beside silver."""
-    return silver_path.rstrip("/") + "_latest"
-
-
 def build_silver(spark: SparkSession, bronze: DataFrame, silver_path: str, date: str | None = None,
                  now=None) -> int:
     """Rebuild silver from bronze, replacing all of it. Returns postings written.
 
-    The raw winning sightings are also written beside silver, so that later
-    merges break ties on raw values exactly as a rebuild would.
+    Each posting is written together with the raw values of its winning
+    sighting, so that later merges break ties exactly as a rebuild would. As that
+    is one write, a rebuild that stops leaves the old silver whole.
     """
     if date is not None:
         bronze = bronze.filter(F.col("_ingestion_date") == F.lit(date))
-    winners = S.keep_latest(S.with_keys(bronze))
-    winners = _materialize(spark, winners)
     obs = Observation("silver")
-    silver = S.silver_from_winners(winners, now=now).observe(obs, F.count(F.lit(1)).alias("rows"))
-    Y.write_silver(silver, silver_path)
-    Y.write_table(winners, winners_path(silver_path))
+    silver = S.stored_silver(S.keep_latest(S.with_keys(bronze)), now)
+    Y.write_silver(silver.observe(obs, F.count(F.lit(1)).alias("rows")), silver_path)
     return metrics(obs).get("rows") or 0
 
 
@@ -194,25 +188,30 @@ def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def merge_into_silver(spark: SparkSession, new_rows: DataFrame, silver_path: str, now=None) -> int:
-    """Upsert raw sightings into silver; returns the number of postings inserted or changed.
+def silver_changes(spark: SparkSession, new_rows: DataFrame, silver_path: str, now=None) -> DataFrame:
+    """The stored silver rows, cleaned and raw, of the postings that new sightings insert or change.
 
     The new rows compete with the stored winning sightings of the same postings
-    under the same order as a rebuild. Only postings whose winner changed are
-    written, as changes to both tables; rows of other postings keep their
-    ``processed_at``. The winners come last: a merge that stops before them is
-    repeated in full, and merging rows already merged writes nothing.
+    under the same order as a rebuild; nothing is written to silver.
     """
     new = _materialize(spark, S.keep_latest(S.with_keys(new_rows)).select(*S.WINNERS.names))
-    stored = Y.scan_table(spark, winners_path(silver_path), S.WINNERS, "job_id")
+    stored = S.winners_of(Y.scan_stored_silver(spark, silver_path))
     old = stored.join(new.select("job_id"), "job_id", "left_semi").select(*S.WINNERS.names)
     merged = S.keep_latest(old.unionByName(new)).alias("m")
     same = [F.col(f"m.{c}").eqNullSafe(F.col(f"o.{c}")) for c in S.WINNERS.names]
-    changed = _materialize(spark, merged.join(old.alias("o"), on=same, how="left_anti"))
+    return _materialize(spark, S.stored_silver(merged.join(old.alias("o"), on=same, how="left_anti"), now))
+
+
+def merge_into_silver(spark: SparkSession, new_rows: DataFrame, silver_path: str, now=None) -> int:
+    """Upsert raw sightings into silver; returns the number of postings inserted or changed.
+
+    Only these are written; rows of other postings keep their ``processed_at``.
+    Merging rows that are merged already writes nothing.
+    """
+    changed = silver_changes(spark, new_rows, silver_path, now)
     n_changed = changed.count()
     if n_changed:
-        Y.upsert_table(S.silver_from_winners(changed, now=now).select(*SILVER_COLUMNS), silver_path)
-        Y.upsert_table(changed, winners_path(silver_path))
+        Y.upsert_silver(changed, silver_path)
     return n_changed
 
 
@@ -260,6 +259,39 @@ def build_gold(spark: SparkSession, silver: DataFrame, gold_root: str) -> DataFr
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
 
+MERGED_SCHEMA = "table_name string, row_count long, inserted long, deleted long, updated long"
+
+
+def merge_gold_day(spark: SparkSession, bronze: DataFrame, silver_path: str, gold_root: str, run_date: str,
+                   now=None) -> DataFrame:
+    """Merge one ingestion date into silver and bring the gold tables up to date with it.
+
+    Only groups that a changed posting leaves or joins are counted anew, and only
+    rows that differ are written. Returns for each table its rows, and how many
+    were inserted, deleted and updated. Gold is written first and holds whole
+    values, not sums of differences: a merge that stops is repeated in full, and
+    repeating a finished one changes nothing.
+    """
+    day = bronze.filter(F.col("_ingestion_date") == F.lit(run_date))
+    changed = silver_changes(spark, day, silver_path, now)
+    report = []
+    for name, fresh, touched in M.changed_groups(Y.scan_silver(spark, silver_path), changed.select(*SILVER_COLUMNS),
+                                                 lambda name: Y.scan_gold(spark, gold_root, name)):
+        path, key = f"{gold_root.rstrip('/')}/{name}", GOLD_KEYS[name]
+        current = Y.scan_gold(spark, gold_root, name)
+        old = Y.matching(current, touched, touched.columns)
+        rows = _materialize(spark, M.differences(old, fresh, key))
+        kinds = {r["kind"]: r["count"] for r in rows.groupBy("kind").count().collect()}
+        if kinds:
+            Y.upsert_table(rows.select("row.*", (F.col("kind") == "deleted").alias("_gone")), path)
+            Y.fold_changes(spark, path, GOLD_SCHEMAS[name], key)
+        report.append((name, Y.scan_gold(spark, gold_root, name).count(),
+                       *[kinds.get(kind, 0) for kind in ("inserted", "deleted", "updated")]))
+    if not changed.isEmpty():
+        Y.upsert_silver(changed, silver_path)
+    return spark.createDataFrame(report, MERGED_SCHEMA)
+
+
 def read_gold(spark: SparkSession, gold_root: str) -> dict[str, DataFrame]:
     return {name: Y.scan_gold(spark, gold_root, name) for name in GOLD_TABLES}
 

@@ -195,6 +195,13 @@ def list_jobs(spark: SparkSession, data_dir: str, page: int = 2,
     return V.list_jobs(silver(spark, data_dir), page, per_page, district, skill, search)
 
 
+def next_jobs(spark: SparkSession, data_dir: str, scraped_at=None, job_id: str = "",
+              per_page: int = rules.DEFAULT_PER_PAGE, district: str | None = None,
+              skill: str | None = None, search: str | None = None) -> DataFrame:
+    """The page after a given posting; without one, the first page."""
+    return V.next_jobs(silver(spark, data_dir), scraped_at, job_id, per_page, district, skill, search)
+
+
 def get_job(spark: SparkSession, data_dir: str, job_id: str | None = None,
             source: str = rules.TABLE_BOARD, source_job_id: str = "") -> DataFrame:
     """One posting by ``job_id``, or by its board key when no id is given."""

@@ -59,6 +59,11 @@ SILVER = T.StructType([
 ])
 SILVER_COLUMNS = [f.name for f in SILVER.fields]
 
+# Silver as stored: with the values of the winning sighting that silver cleans or leaves out.
+RAW_VALUES = ["title", "company", "location", "functional_area_id", "scraped_at"]
+STORED_SILVER = T.StructType(list(SILVER.fields) + [
+    T.StructField("raw", T.StructType([T.StructField(name, T.StringType(), True) for name in RAW_VALUES]), True)])
+
 RECENT_JOB = T.StructType([
     T.StructField("title", T.StringType(), True),
     T.StructField("district", T.StringType(), True),
@@ -107,6 +112,14 @@ GOLD_SCHEMAS = {
     "job_skills": JOB_SKILLS,
 }
 
+GOLD_KEYS = {
+    "dim_skills": ["skill"],
+    "fact_daily_jobs": ["post_date", "source", "district", "category"],
+    "dim_companies": ["company_normalized"],
+    "skill_trends": ["week", "skill"],
+    "job_skills": ["job_id", "skill_name"],
+}
+
 # Serving tables: maximum string lengths, NOT NULL columns and keys.
 SERVING_CONSTRAINTS = {
     "jobs": {

@@ -80,21 +80,29 @@ def write_bronze(df: DataFrame, path: str) -> int:
     parts = {tuple(part) for part in found.get("parts") or []}
     dates = {date for date, _ in parts}
     nothing = spark.createDataFrame([], BRONZE).drop(*PARTITION_COLUMNS)
-    for date, source in FS.partition_folders(spark, path, PARTITION_COLUMNS) - parts:
-        if date in dates:
-            nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_ingestion_date={date}/source={source}")
+    for part, folder in FS.partition_folders(spark, path, PARTITION_COLUMNS).items():
+        if part[0] in dates and part not in parts:
+            nothing.write.mode("overwrite").parquet(folder)
     return found.get("rows") or 0
 
 
 def streamed_path(path: str) -> str:
-    """Where streams append bronze rows: beside the table, as their commit log would hide rows of batch jobs."""
+    """Where streams add bronze rows: beside the table, in a folder for each batch."""
     return path.rstrip("/") + "_streamed"
 
 
 def scan_bronze(spark: SparkSession, path: str, date: str | None = None) -> DataFrame:
-    """Bronze rows of batch jobs and streams, optionally of one ingestion date (a partition filter)."""
+    """Bronze rows of batch jobs and streams, optionally of one ingestion date (a partition filter).
+
+    Folders hold an empty source as NULL. It is read back as '', as no row has a NULL source.
+    """
     rows = spark.createDataFrame([], BRONZE)
-    for place in (path, streamed_path(path)):
-        if FS.exists(spark, place):
-            rows = rows.unionByName(spark.read.schema(BRONZE).parquet(place).select(*BRONZE.names))
-    return rows if date is None else rows.filter(F.col("_ingestion_date") == F.lit(date))
+    streamed = streamed_path(path)
+    batches = [f"{streamed}/{folder}" for folder in FS.complete_folders(spark, streamed)]
+    for places in ([path] if FS.exists(spark, path) else [], batches):
+        if places:
+            found = spark.read.schema(BRONZE).option("basePath", streamed if places is batches else path).parquet(*places)
+            if date is not None:
+                found = found.filter(F.col("_ingestion_date") == F.lit(date))
+            rows = rows.unionByName(found.select(*BRONZE.names))
+    return rows.withColumn("source", F.coalesce("source", F.lit("")))

@@ -37,15 +37,15 @@ def complete_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(p.getParent().getName() for p in _glob(spark, f"{path.rstrip('/')}/*/_SUCCESS"))
 
 
-def partition_folders(spark: SparkSession, path: str, keys: list[str]) -> set[tuple[str, ...]]:
-    """Values of the ``key=value`` folders under ``path``, one tuple per innermost folder."""
-    found = set()
-    for folder in _glob(spark, "/".join([path.rstrip("/"), *(f"{k}=*" for k in keys)])):
-        values = []
+def partition_folders(spark: SparkSession, path: str, keys: list[str]) -> dict[tuple[str, ...], str]:
+    """The innermost ``key=value`` folders under ``path`` by their values; an empty value has Spark's name for NULL."""
+    found = {}
+    for innermost in _glob(spark, "/".join([path.rstrip("/"), *(f"{k}=*" for k in keys)])):
+        values, folder = [], innermost
         for _ in keys:
             values.append(_unescape(folder.getName().split("=", 1)[1]))
             folder = folder.getParent()
-        found.add(tuple(reversed(values)))
+        found[tuple(reversed(values))] = innermost.toString()
     return found
 
 
@@ -58,12 +58,11 @@ def publish_runs(spark: SparkSession, staging: str, root: str, keys: list[str])
     """
     fs, jvm = _fs(spark, staging)
     stamp = f"{time.time_ns():020d}"
-    for values in sorted(partition_folders(spark, staging, keys)):
-        source = jvm.org.apache.hadoop.fs.Path("/".join([staging, *(f"{k}={v}" for k, v in zip(keys, values))]))
+    for values, folder in sorted(partition_folders(spark, staging, keys).items()):
         target = jvm.org.apache.hadoop.fs.Path("/".join([root.rstrip("/"), *values]) + f".landed-{stamp}")
         fs.mkdirs(target.getParent())
-        if not fs.rename(source, target):
-            raise OSError(f"could not move {source} to {target}")
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(folder), target):
+            raise OSError(f"could not move {folder} to {target}")
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
 
 
@@ -77,4 +76,6 @@ def latest_runs(spark: SparkSession, pattern: str) -> list[str]:
 
 def _unescape(value: str) -> str:
     # Partition values are path-escaped as %XX by the writer.
+    if value == "__HIVE_DEFAULT_PARTITION__":
+        return ""
     return re.sub(r"%([0-9A-Fa-f]{2})", lambda m: chr(int(m.group(1), 16)), value)

@@ -4,9 +4,10 @@ A table is a folder of versions. Replacing it writes a new ``base-*`` folder
 and upserting it adds a small ``changes-*`` folder with the changed rows only;
 nothing that was there is touched. A folder counts once Spark has marked it
 complete, so a write that fails leaves the table as it was. Readers take the
-latest complete base and, for keyed tables, the last change of each key.
-Folders older than the latest base are no longer read and may be removed by
-whoever keeps the storage.
+latest complete base and, for keyed tables, the last change of each key. After a
+set number of changes the current rows become a new base, so a reader never has
+to open more. Folders older than the latest base are no longer read and may be
+removed by whoever keeps the storage.
 
 Silver bases are partitioned by ``district``. The table board has no
 locations, so about half of all postings sit in the NULL district; writes
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobtide.schemas import GOLD_SCHEMAS, SILVER, SILVER_COLUMNS
+from jobtide.schemas import GOLD_KEYS, GOLD_SCHEMAS, SILVER_COLUMNS, STORED_SILVER
 from jobtide.sources import files as FS
 
 
@@ -33,43 +34,74 @@ def _new_folder(path: str, kind: str) -> str:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace a table; the previous contents stay readable until the new ones are complete."""
-    df.write.partitionBy(*(partition_by or [])).parquet(_new_folder(path, "base"))
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows.write.partitionBy(*(partition_by or [])).parquet(_new_folder(path, "base"))
 
 
 def upsert_table(rows: DataFrame, path: str) -> None:
-    """Add changed rows (whole rows, one per key) to a keyed table."""
+    """Add changed rows (whole rows, one per key) to a keyed table; rows with a true ``_gone`` are removed from it."""
     rows.write.parquet(_new_folder(path, "changes"))
 
 
-def scan_table(spark: SparkSession, path: str, schema: T.StructType, key: str | None = None) -> DataFrame:
-    """The current rows of a table; ``key`` names the column by which it is upserted."""
+def _current_folders(spark: SparkSession, path: str) -> tuple[str, list[str]]:
+    """The latest base of a table and the changes made since."""
     folders = FS.complete_folders(spark, path)
     bases = [f for f in folders if f.startswith("base-")]
     if not bases:
         raise FileNotFoundError(f"no complete table at {path}")
     stamp = bases[-1].removeprefix("base-")
-    changes = [f for f in folders if f.startswith("changes-") and f.removeprefix("changes-") > stamp]
-    base = spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{bases[-1]}").select(*schema.names)
+    return bases[-1], [f for f in folders if f.startswith("changes-") and f.removeprefix("changes-") > stamp]
+
+
+def scan_table(spark: SparkSession, path: str, schema: T.StructType, key: list[str] | None = None) -> DataFrame:
+    """The current rows of a table; ``key`` names the columns by which it is upserted, NULL equal to NULL."""
+    latest, changes = _current_folders(spark, path)
+    base = spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{latest}").select(*schema.names)
     if not changes:
         return base
-    changed = (spark.read.schema(schema).parquet(*[f"{path.rstrip('/')}/{f}" for f in changes])
+    changed = (spark.read.schema(T.StructType([*schema.fields, T.StructField("_gone", T.BooleanType())]))
+               .parquet(*[f"{path.rstrip('/')}/{f}" for f in changes])
                .select(F.regexp_extract("_metadata.file_path", r"/changes-(\d+)/", 1).alias("_at"),
-                       F.struct(*schema.names).alias("_row"))
-               .groupBy(F.col(f"_row.{key}").alias("_key")).agg(F.max_by("_row", "_at").alias("_row"))
-               .select("_row.*"))
-    return base.join(changed.select(key), key, "left_anti").select(*schema.names).unionByName(changed)
+                       F.struct(*key).alias("_key"), F.struct(*schema.names, "_gone").alias("_row"))
+               .groupBy("_key").agg(F.max_by("_row", "_at").alias("_row")).select("_row.*"))
+    rest = matching(base, changed, key, "left_anti")
+    return rest.unionByName(changed.filter("_gone is not true").drop("_gone"))
+
+
+def fold_changes(spark: SparkSession, path: str, schema: T.StructType, key: list[str],
+                 partition_by: list[str] | None = None, after: int = 16) -> None:
+    """Make a table's current rows its new base once ``after`` changes have been added to the old one."""
+    if len(_current_folders(spark, path)[1]) >= after:
+        write_table(scan_table(spark, path, schema, key), path, partition_by)
+
+
+def matching(rows: DataFrame, others: DataFrame, key: list[str], how: str = "left_semi") -> DataFrame:
+    """Rows whose key is (or, with ``left_anti``, is not) among those of ``others``, NULL equal to NULL."""
+    keys = others.select(*[F.col(c).alias(f"_other_{c}") for c in key])
+    return rows.join(keys, [F.col(c).eqNullSafe(F.col(f"_other_{c}")) for c in key], how)
 
 
 def write_silver(silver: DataFrame, path: str) -> None:
-    """Replace silver, partitioned by district."""
-    write_table(silver.select(*SILVER_COLUMNS).hint("rebalance", "district"), path, ["district"])
+    """Replace silver, partitioned by district; rows carry their raw values (``STORED_SILVER``)."""
+    write_table(silver.select(*STORED_SILVER.names), path, ["district"])
+
+
+def upsert_silver(rows: DataFrame, path: str) -> None:
+    """Insert or replace postings by ``job_id``."""
+    upsert_table(rows.select(*STORED_SILVER.names), path)
+    fold_changes(rows.sparkSession, path, STORED_SILVER, ["job_id"], ["district"])
+
+
+def scan_stored_silver(spark: SparkSession, path: str) -> DataFrame:
+    """Silver with the raw values that each row was made from; a NULL district reads back as NULL."""
+    return scan_table(spark, path, STORED_SILVER, ["job_id"])
 
 
 def scan_silver(spark: SparkSession, path: str) -> DataFrame:
-    """Silver with its declared schema; a NULL district reads back as NULL."""
-    return scan_table(spark, path, SILVER, "job_id").select(*SILVER_COLUMNS)
+    """Silver with its declared schema."""
+    return scan_stored_silver(spark, path).select(*SILVER_COLUMNS)
 
 
 def scan_gold(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One gold table by name, with its declared schema."""
-    return scan_table(spark, f"{root.rstrip('/')}/{name}", GOLD_SCHEMAS[name])
+    return scan_table(spark, f"{root.rstrip('/')}/{name}", GOLD_SCHEMAS[name], GOLD_KEYS[name])

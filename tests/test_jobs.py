@@ -11,7 +11,7 @@ from jobtide.operators import gold as G
 from jobtide.operators import quality as Q
 from jobtide.operators import silver as S
 from jobtide.plans import jobs, reports
-from jobtide.schemas import RAW_FILES, SILVER_COLUMNS
+from jobtide.schemas import BRONZE, RAW_FILES, SILVER_COLUMNS
 from jobtide.sources import bronze as B
 from jobtide.sources import layers as Y
 from jobtide.sources import raw as R
@@ -242,11 +242,10 @@ def test_failed_write_leaves_the_table_readable(spark, workdir):
     for write in (Y.write_table, Y.upsert_table):
         with pytest.raises(Exception, match="made-up failure"):
             write(bad, f"{workdir}/t")
-    assert [tuple(r) for r in Y.scan_table(spark, f"{workdir}/t", good.schema, "k").collect()] == [("a", 1)]
+    assert [tuple(r) for r in Y.scan_table(spark, f"{workdir}/t", good.schema, ["k"]).collect()] == [("a", 1)]
 
 
 def test_posting_that_empties_its_district_appears_once(spark, workdir):
-    from jobtide.schemas import BRONZE
     # Made-up sightings: one posting moves from Kandy to Galle.
     row = {"source": "adbazaar", "source_job_id": "1", "title": "Cook", "company": "", "job_url": "u"}
     rows = [{**row, "location": place, "scraped_at": f"{day}T02:00:00", "_ingestion_date": day}
@@ -261,16 +260,39 @@ def test_posting_that_empties_its_district_appears_once(spark, workdir):
     assert [r.district for r in Y.scan_silver(spark, path).collect()] == ["Galle"]
 
 
-def test_merge_stopped_between_its_tables_is_repeated(spark, workdir, data_root, monkeypatch):
+def _sighting(job_id, title, day, **more):
+    """A made-up sighting, scraped and ingested on one day of May 2024."""
+    row = {"source": "adbazaar", "source_job_id": job_id, "title": title, "company": "A", "job_url": "u", "location": "Kandy",
+           "scraped_at": f"2024-05-{day:02d}T02:00:00", "_ingestion_date": f"2024-05-{day:02d}", **more}
+    return [row.get(c) for c in BRONZE.names]
+
+
+def test_stopped_rebuild_never_lets_an_older_sighting_win(spark, workdir, monkeypatch):
+    bronze = spark.createDataFrame([_sighting("1", t, d) for d, t in ((1, "one"), (2, "two"), (3, "three"))], BRONZE)
+    path = f"{workdir}/silver"
+    jobs.build_silver(spark, bronze, path, "2024-05-01")
+    write = Y.write_table
+    for before in (True, False):  # the rebuild stops in its only write, or right behind it
+        def stop(*args):
+            if not before:
+                write(*args)
+            raise RuntimeError("made-up stop")
+
+        monkeypatch.setattr(Y, "write_table", stop)
+        with pytest.raises(RuntimeError):
+            jobs.build_silver(spark, bronze, path)
+        monkeypatch.undo()
+        jobs.merge_silver_day(spark, bronze, path, "2024-05-02")
+        assert [r.title for r in Y.scan_silver(spark, path).collect()] == ["two" if before else "three"]
+
+
+def test_stopped_merge_is_repeated(spark, workdir, data_root, monkeypatch):
     bronze = reports.bronze(spark, f"{data_root}/sf0.001")
     path = f"{workdir}/silver"
     jobs.build_silver(spark, bronze.filter(F.col("_ingestion_date") < "2024-05-02"), path)
-    upsert = Y.upsert_table
 
     def stop(rows, where):
-        if where == jobs.winners_path(path):
-            raise RuntimeError("made-up stop")
-        upsert(rows, where)
+        raise RuntimeError("made-up stop")
 
     monkeypatch.setattr(Y, "upsert_table", stop)
     with pytest.raises(RuntimeError):
@@ -283,20 +305,114 @@ def test_merge_stopped_between_its_tables_is_repeated(spark, workdir, data_root,
                        oracle.rows_of_spark(rebuilt)) == ([], [])
 
 
+def test_readers_open_a_bounded_number_of_changes(spark, workdir):
+    path, opened = f"{workdir}/silver", []
+    jobs.build_silver(spark, spark.createDataFrame([], BRONZE), path)
+    for day in range(1, 21):
+        assert jobs.merge_into_silver(spark, spark.createDataFrame([_sighting("1", f"t{day}", day)], BRONZE), path) == 1
+        opened.append(len({f.split("/")[-2] for f in Y.scan_silver(spark, path).inputFiles()}))
+    assert [r.title for r in Y.scan_silver(spark, path).collect()] == ["t20"] and max(opened) <= 17
+
+
+def _same_gold(spark, root, bronze):
+    """Whether stored gold equals gold built from scratch; returns the rows of each table."""
+    rebuilt = jobs.gold_frames(G.with_skills(S.build_silver(bronze)))
+    for name, df in jobs.read_gold(spark, root).items():
+        assert oracle.diff(oracle.rows_of_spark(df), oracle.rows_of_spark(rebuilt[name])) == ([], []), name
+    return {name: df.count() for name, df in rebuilt.items()}
+
+
+def test_merged_gold_equals_a_rebuild(spark, workdir, data_root):
+    bronze = reports.bronze(spark, f"{data_root}/odd")
+    old = bronze.filter(F.col("_ingestion_date") < "2024-05-02")
+    silver, gold = f"{workdir}/silver", f"{workdir}/gold"
+    jobs.build_silver(spark, old, silver)
+    before = {r.table_name: r.row_count for r in jobs.build_gold(spark, Y.scan_silver(spark, silver), gold).collect()}
+    report = {r.table_name: r for r in jobs.merge_gold_day(spark, bronze, silver, gold, "2024-05-02").collect()}
+    counts = _same_gold(spark, gold, bronze.filter(F.col("_ingestion_date") <= "2024-05-02"))
+    assert counts == {n: r.row_count for n, r in report.items()}
+    assert all(r.row_count == before[n] + r.inserted - r.deleted for n, r in report.items())
+    assert report["fact_daily_jobs"].inserted and report["fact_daily_jobs"].deleted
+    again = jobs.merge_gold_day(spark, bronze, silver, gold, "2024-05-02").collect()
+    assert {r.table_name: tuple(r)[1:] for r in again} == {n: (c, 0, 0, 0) for n, c in counts.items()}
+
+
+def test_gold_merge_that_stops_is_repeated(spark, workdir, monkeypatch):
+    # One posting changes its title, day, week, district and employer; the only one naming Java goes, one stays in its old week.
+    rows = [_sighting("1", "Java SQL", 1), _sighting("2", "SQL", 1, company=None), _sighting("3", "Rust", 2, category="it"),
+            _sighting("1", "Python SQL", 14, location="Galle", company="B"), _sighting("4", "Rust", 14, scraped_at="yesterday")]
+    bronze = spark.createDataFrame(rows, BRONZE)
+    silver, gold = f"{workdir}/silver", f"{workdir}/gold"
+    jobs.build_silver(spark, bronze.filter("_ingestion_date < '2024-05-14'"), silver)
+    jobs.build_gold(spark, Y.scan_silver(spark, silver), gold)
+    upsert, written = Y.upsert_table, []
+
+    def stop_at_third(changes, where):
+        if len(written) == 2:
+            raise RuntimeError("made-up stop")
+        written.append(where)
+        upsert(changes, where)
+
+    monkeypatch.setattr(Y, "upsert_table", stop_at_third)
+    with pytest.raises(RuntimeError):
+        jobs.merge_gold_day(spark, bronze, silver, gold, "2024-05-14")
+    monkeypatch.undo()
+    jobs.merge_gold_day(spark, bronze, silver, gold, "2024-05-14")
+    _same_gold(spark, gold, bronze)
+    skills = {r.skill: (r.job_count, r.last_seen and r.last_seen.day) for r in Y.scan_gold(spark, gold, "dim_skills").collect()}
+    assert skills == {"sql": (2, 14), "python": (1, 14), "rust": (2, 2)}
+
+
 def test_batch_and_streamed_bronze_are_read_together(spark, workdir):
     from jobtide.streaming.bronze_stream import start_bronze_ingest
     spark.createDataFrame([("vacancynet/2024-05-01/a.json", _env([REC])), ("vacancynet/2024-05-01/b.json", "{")],
                           RAW_FILES).write.parquet(f"{workdir}/in")
     for _ in range(2):  # the second start finds nothing new
         stream = spark.readStream.schema(RAW_FILES).parquet(f"{workdir}/in")
-        for q in start_bronze_ingest(stream, f"{workdir}/b", f"{workdir}/bad", f"{workdir}/ck"):
-            q.awaitTermination()
+        start_bronze_ingest(stream, f"{workdir}/b", f"{workdir}/bad", f"{workdir}/ck").awaitTermination()
     files = _files(spark, [("vacancynet/2024-05-02/a.json", _env([dict(REC, source_job_id="2")]))])
     jobs.ingest_bronze(spark, files, "2024-05-02", f"{workdir}/b")
     assert sorted(r.source_job_id for r in B.scan_bronze(spark, f"{workdir}/b").collect()) == ["1", "2"]
     assert spark.read.parquet(f"{workdir}/bad").count() == 1
 
 
+def test_stream_stopped_between_its_writes_ends_with_the_same_rows(spark, workdir, monkeypatch):
+    from jobtide.streaming import bronze_stream
+    # Made-up envelopes for the test; every third one is deliberately truncated.
+    rows = [(f"vacancynet/2024-05-0{i}/a.json", _env([dict(REC, source_job_id=str(i))]) if i % 3 else "{") for i in range(1, 7)]
+    spark.createDataFrame(rows, RAW_FILES).repartition(3).write.parquet(f"{workdir}/in")
+
+    def run():
+        stream = spark.readStream.schema(RAW_FILES).option("maxFilesPerTrigger", 1).parquet(f"{workdir}/in")
+        bronze_stream.start_bronze_ingest(stream, f"{workdir}/b", f"{workdir}/bad", f"{workdir}/ck").awaitTermination()
+
+    def stop(parsed):
+        raise RuntimeError("made-up stop")
+
+    monkeypatch.setattr(bronze_stream, "quarantine_from_files", stop)
+    with pytest.raises(Exception, match="made-up stop"):
+        run()
+    monkeypatch.undo()
+    run()
+    assert sorted(r.source_job_id for r in B.scan_bronze(spark, f"{workdir}/b").collect()) == ["1", "2", "4", "5"]
+    assert sorted(r.file_path for r in spark.read.parquet(f"{workdir}/bad").collect()) == [rows[2][0], rows[5][0]]
+
+
+def test_records_with_an_empty_source_are_kept(spark, workdir):
+    from jobtide.streaming.bronze_stream import start_bronze_ingest
+    day, records = "2024-05-02", [dict(REC, source=""), REC, dict(REC, source="a/b=c")]
+    files = _files(spark, [(f"vacancynet/{day}/a.json", _env(records))])
+    for _ in range(2):
+        assert jobs.ingest_bronze(spark, files, day, f"{workdir}/b") == 3
+        assert sorted(r.source for r in B.scan_bronze(spark, f"{workdir}/b", day).collect()) == ["", "a/b=c", "vacancynet"]
+    assert jobs.ingest_bronze(spark, _files(spark, [(f"vacancynet/{day}/a.json", _env([REC]))]), day, f"{workdir}/b") == 1
+    assert [r.source for r in B.scan_bronze(spark, f"{workdir}/b").collect()] == ["vacancynet"]
+    files.write.parquet(f"{workdir}/in")
+    stream = spark.readStream.schema(RAW_FILES).parquet(f"{workdir}/in")
+    start_bronze_ingest(stream, f"{workdir}/s", f"{workdir}/bad", f"{workdir}/ck").awaitTermination()
+    assert sorted(r.source for r in B.scan_bronze(spark, f"{workdir}/s").collect()) == ["", "a/b=c", "vacancynet"]
+
+
 def test_edge_texts(spark):
     from jobtide import functions as J
     from jobtide.sources import markup

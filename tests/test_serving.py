@@ -26,6 +26,19 @@ def test_pages_are_disjoint_and_complete(spark):
     assert ids == sorted(ids)
 
 
+def test_pages_continue_after_their_last_posting(spark):
+    times = [None, dt.datetime(2024, 5, 2, 2, 0), dt.datetime(2024, 5, 1, 2, 0)]
+    parts = [_silver(spark, 7, ts=t).withColumn("job_id", F.concat("job_id", F.lit(str(i)))) for i, t in enumerate(times)]
+    silver = parts[0].unionByName(parts[1]).unionByName(parts[2]).repartition(5)
+    seen, last = [], (None, "")
+    while rows := V.next_jobs(silver, *last, per_page=4, search="dev").collect():
+        seen += [r.job_id for r in rows]
+        last = rows[-1].scraped_at, rows[-1].job_id
+    assert seen == [r.job_id for r in V.newest_first(silver).collect()] and len(seen) == 21
+    plan = V.next_jobs(silver, *last)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject(limit=20" in plan
+
+
 def test_null_times_first_and_zero_pages(spark):
     silver = _silver(spark, 2).unionByName(_silver(spark, 1, ts=None).withColumn("job_id", F.lit("z")))
     assert V.list_jobs(silver, per_page=1).first().job_id == "z"
