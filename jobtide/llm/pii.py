@@ -6,9 +6,10 @@ rewritten copies of it, adds forms that the patterns miss: phone numbers
 without a plus, dotted card numbers, ``(at)`` for the at-sign.
 
 All four kinds hold a digit or an at-sign, so the tagger reads the
-surroundings of every one of these. Long stretches are read in overlapping
-windows, whose scores are averaged before one best tag sequence is decoded
-for the whole stretch.
+surroundings of every one of these, in whole words. Stretches are read in
+overlapping windows, whose scores are averaged before one best tag sequence is
+decoded for the whole stretch. Windows and scores are held for a few hundred
+places at a time, however long a stretch is.
 """
 
 from __future__ import annotations
@@ -31,9 +32,12 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: What one of the kinds must hold, and how far around it the tagger reads.
+#: What one of the kinds must hold, and how far around it the tagger reads at least.
 SIGN = re.compile(r"[0-9@]+|[(\[]at[)\]]")
+BLANK = re.compile(r"\s")
 MARGIN, WINDOW, STRIDE = 24, 96, 48
+#: Windows scored at once, and characters (with filling) of stretches decoded together.
+WINDOWS, TOGETHER = 512, 1 << 16
 
 Span = tuple[int, int, int]  # start, kind (its place in KINDS), end
 
@@ -78,14 +82,20 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _stretches(text: str) -> list[tuple[int, int]]:
-    """The parts of a text that lie near a digit or an at-sign."""
+    """The parts of a text that lie near a digit or an at-sign, from blank to blank."""
     out: list[tuple[int, int]] = []
+    done = 0
     for m in SIGN.finditer(text):
-        a, b = max(0, m.start() - MARGIN), min(len(text), m.end() + MARGIN)
-        if out and a <= out[-1][1]:
+        if m.end() + MARGIN <= done:
+            continue
+        blank = BLANK.search(text, min(len(text), m.end() + MARGIN))
+        b = blank.start() if blank else len(text)
+        a = m.start() - MARGIN
+        if out and a <= done:
             out[-1] = (out[-1][0], b)
         else:
-            out.append((a, b))
+            out.append((max(done, *(text.rfind(blank, done, max(a, 0)) + 1 for blank in " \n\t")), b))
+        done = b
     return out
 
 
@@ -140,31 +150,38 @@ def train_tagger(docs: DataFrame, stretches: int = 2000, steps: int = 300) -> Ta
     return tagger
 
 
+def _window_scores(tagger: Tagger, texts: list[str]) -> Iterator[np.ndarray]:
+    """Scores of texts side by side, in pieces of (time, text, tag), averaged where windows overlap."""
+    sizes = np.array([len(t) for t in texts])
+    length = int(sizes.max())
+    codes = np.stack([symbols(t.ljust(length)) for t in texts], axis=1)
+    codes = np.concatenate([codes, np.full((WINDOW, len(texts)), ord(" "))])
+    weight = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1)).astype(np.float32)[:, None, None]
+    starts = range(0, max(1, length - WINDOW + STRIDE), STRIDE)
+    held, total = np.zeros((WINDOW, len(texts), tagger.tags), np.float32), np.zeros((WINDOW, 1, 1), np.float32)
+    many = max(1, WINDOWS // len(texts))
+    for first in range(0, len(starts), many):
+        some = starts[first:first + many]
+        scores = tagger.scores(np.concatenate([codes[at:at + WINDOW] for at in some], axis=1))
+        for at, found in zip(some, np.split(scores, len(some), axis=1)):
+            held, total = held + found * weight, total + weight
+            done = STRIDE if at != starts[-1] else min(WINDOW, length - at)
+            piece = held[:done] / total[:done]
+            piece[np.arange(at, at + done)[:, None] >= sizes] = [50] + [0] * (tagger.tags - 1)  # nothing follows the end
+            yield piece
+            held, total = (np.concatenate([x[STRIDE:], np.zeros_like(x[:STRIDE])]) for x in (held, total))
+
+
 def _tag_all(tagger: Tagger, texts: list[str]) -> list[np.ndarray]:
-    """Tags of every text: window scores, averaged where windows overlap, decoded once for the whole text."""
-    windows = [(i, at) for i, t in enumerate(texts) for at in range(0, max(1, len(t) - WINDOW + STRIDE), STRIDE)]
-    sums = [np.zeros((len(t), tagger.tags), np.float32) for t in texts]
-    weight = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1)).astype(np.float32)
-    weights = [np.zeros(len(t), np.float32) for t in texts]
-    for first in range(0, len(windows), 512):
-        some = windows[first:first + 512]
-        codes = np.stack([symbols(texts[i][at:at + WINDOW].ljust(WINDOW)) for i, at in some], axis=1)
-        scores = tagger.scores(codes)
-        for column, (i, at) in enumerate(some):
-            size = min(WINDOW, len(texts[i]) - at)
-            sums[i][at:at + size] += scores[:size, column] * weight[:size, None]
-            weights[i][at:at + size] += weight[:size]
-    tags: list[np.ndarray] = [np.zeros(0, np.int64)] * len(texts)
-    by_length = sorted(range(len(texts)), key=lambda i: len(texts[i]))
-    for first in range(0, len(by_length), 256):
-        some = [i for i in by_length[first:first + 256] if texts[i]]
-        if not some:
-            continue
-        padded = np.zeros((len(texts[some[-1]]), len(some), tagger.tags), np.float32)
-        padded[:, :, 0] = 50  # nothing stands behind the end
-        for column, i in enumerate(some):
-            padded[:len(texts[i]), column] = sums[i] / weights[i][:, None]
-        best = tagger.best_tags(padded)
+    """Tags of every text; texts of similar length are decoded together, as many as ``TOGETHER`` allows."""
+    tags: list[np.ndarray] = [np.zeros(0, np.uint8)] * len(texts)
+    waiting = sorted((i for i, t in enumerate(texts) if t), key=lambda i: len(texts[i]))
+    while waiting:
+        count = 1
+        while count < min(len(waiting), WINDOWS) and (count + 1) * len(texts[waiting[count]]) <= TOGETHER:
+            count += 1
+        some, waiting = waiting[:count], waiting[count:]
+        best = tagger.best_tags(_window_scores(tagger, [texts[i] for i in some]))
         for column, i in enumerate(some):
             tags[i] = best[:len(texts[i]), column]
     return tags
@@ -185,13 +202,17 @@ def all_spans(tagger: Tagger | None, texts: list[str]) -> list[tuple[list[Span],
     base = [pattern_spans(t) for t in texts]
     places = [(i, a, b) for i, t in enumerate(texts) for a, b in _stretches(t)] if tagger else []
     added: list[list[Span]] = [[] for _ in texts]
+    taken: dict[int, np.ndarray] = {}
     for (i, at, end), tags in zip(places, _tag_all(tagger, [texts[i][a:b] for i, a, b in places]) if places else []):
         inside = np.flatnonzero(tags)
         for run in np.split(inside, np.flatnonzero((np.diff(inside) > 1) | (tags[inside[1:]] % 2 == 1)) + 1):
             if run.size:
-                a, b, kind = at + int(run[0]), at + int(run[-1]) + 1, int(tags[run[0]] - 1) // 2
-                free = all(b <= s or a >= e for s, _, e in base[i])
-                if free and _plausible(kind, texts[i][a:b]):
+                a, b, kind = at + int(run[0]), at + int(run[-1]) + 1, (int(tags[run[0]]) - 1) // 2
+                if i not in taken:
+                    taken[i] = np.zeros(len(texts[i]), bool)
+                    for start, _, stop in base[i]:
+                        taken[i][start:stop] = True
+                if not taken[i][a:b].any() and _plausible(kind, texts[i][a:b]):
                     added[i].append((a, kind, b))
     return [(spans, sorted(spans + more)) for spans, more in zip(base, added)]
 

@@ -7,6 +7,8 @@ tag sequence as a whole (by forward-backward sums and back-propagation).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 SYMBOLS = 129  # ASCII, and one symbol for everything else
@@ -39,7 +41,7 @@ class Tagger:
                         "out_bias": np.zeros(tags, np.float32), "follow": np.zeros((tags, tags), np.float32)}
         for side in ("ahead", "back"):
             self.weights |= {f"{side}_in": start(width, 4 * width), f"{side}_state": start(width, 4 * width),
-                             f"{side}_bias": np.zeros(4 * width, np.float32)}
+                             f"{side}_bias": np.repeat(np.float32([0, 1, 0, 0]), width)}  # cells keep their content at first
 
     def _lstm(self, side: str, inputs: np.ndarray) -> tuple[np.ndarray, list]:
         w, n = self.weights, self.width
@@ -83,18 +85,29 @@ class Tagger:
         back, _ = self._lstm("back", inputs[::-1])
         return np.concatenate([ahead, back[::-1]], axis=2) @ self.weights["out"] + self.weights["out_bias"]
 
-    def best_tags(self, scores: np.ndarray) -> np.ndarray:
-        """The most probable tag sequences (Viterbi), as (time, sequence)."""
-        follow, best, choices = self.weights["follow"], scores[0], []
-        for t in range(1, len(scores)):
-            ways = best[:, :, None] + follow[None]
-            choices.append(ways.argmax(axis=1))
-            best = ways.max(axis=1) + scores[t]
-        tags = np.empty(scores.shape[:2], np.int64)
+    def best_tags(self, pieces: Iterable[np.ndarray]) -> np.ndarray:
+        """The most probable tag sequences (Viterbi), as (time, sequence), from scores in pieces of any length.
+
+        Between pieces only the best score for each last tag is carried on, and a
+        byte for each tag and character is kept, so scores need not be held whole.
+        """
+        follow, best, choices = self.weights["follow"], None, []
+        for scores in pieces:
+            chosen = np.zeros(scores.shape, np.uint8)
+            for t, score in enumerate(scores):
+                if best is None:
+                    best = score
+                    continue
+                ways = best[:, :, None] + follow[None]
+                chosen[t] = ways.argmax(axis=1)
+                best = ways.max(axis=1) + score
+            best = best - best.max(axis=1, keepdims=True)
+            choices.append(chosen)
+        back = np.concatenate(choices)
+        tags, every = np.empty(back.shape[:2], np.uint8), np.arange(back.shape[1])
         tags[-1] = best.argmax(axis=1)
-        every = np.arange(scores.shape[1])
-        for t in range(len(scores) - 2, -1, -1):
-            tags[t] = choices[t][every, tags[t + 1]]
+        for t in range(len(back) - 1, 0, -1):
+            tags[t - 1] = back[t][every, tags[t]]
         return tags
 
     def slopes(self, codes: np.ndarray, tags: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
@@ -131,7 +144,7 @@ class Tagger:
         np.add.at(total["letters"], codes, of_inputs)
         return float((whole - labelled).mean()), total
 
-    def train(self, codes: np.ndarray, tags: np.ndarray, steps: int = 300, batch: int = 48, rate: float = 0.02) -> float:
+    def train(self, codes: np.ndarray, tags: np.ndarray, steps: int = 300, batch: int = 32, rate: float = 0.03) -> float:
         """Fit to labelled sequences by Adam; returns the last loss."""
         draw, loss = np.random.default_rng(11), 0.0
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
@@ -139,9 +152,11 @@ class Tagger:
         for step in range(1, steps + 1):
             chosen = draw.integers(0, codes.shape[1], batch)
             loss, total = self.slopes(codes[:, chosen], tags[:, chosen])
-            norm = np.sqrt(sum(float((g ** 2).sum()) for g in total.values()))
-            now = rate * (1 - step / (steps + 1)) / max(1.0, norm / 5)
+            # Single steep batches must not outweigh the others in the means.
+            least = min(1.0, 5 / np.sqrt(sum(float((g ** 2).sum()) for g in total.values())))
+            now = rate * (1 - step / (steps + 1))
             for name, slope in total.items():
+                slope = slope * least
                 mean[name] = 0.9 * mean[name] + 0.1 * slope
                 spread[name] = 0.99 * spread[name] + 0.01 * slope ** 2
                 self.weights[name] = (self.weights[name] - now * mean[name] / (1 - 0.9 ** step)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -82,6 +83,36 @@ def test_tagger_adds_to_the_patterns_and_masks(documents):
     assert pii.train_tagger(documents({})) is None and pii.find_personal_data(documents({}), None).count() == 0
 
 
+def test_tagger_finds_rewritten_forms_of_held_out_texts(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").filter("text is not null")
+    tagger = pii.train_tagger(docs.filter("doc_id % 4 != 0"))
+    draw, forms = random.Random(2), []
+    for (text,) in docs.filter("doc_id % 4 = 0").orderBy("doc_id").select("text").collect():
+        forms += [pii._rewritten(text[a:b], pii.pattern_spans(text[a:b]), draw) for a, b in pii._stretches(text)]
+    wanted = found = wrong = 0
+    for (_, marked), (base, spans) in zip(forms, pii.all_spans(tagger, [text for text, _ in forms])):
+        new, added = set(marked) - set(base), set(spans) - set(base)
+        wanted, found, wrong = wanted + len(new), found + len(new & added), wrong + len(added - new)
+    assert wanted > 50 and found >= 0.9 * wanted and wrong <= 0.1 * wanted, (wanted, found, wrong)
+
+
+def test_long_texts_of_digits_take_little_memory():
+    draw, tagger = random.Random(3), Tagger(9)
+    long = "".join(draw.choice("0123456789 .") for _ in range(60_000))
+    tracemalloc.start()
+    found = pii.all_spans(tagger, [long, *["call 1234 now"] * 255])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[0][0] == pii.pattern_spans(long) and peak < 100 << 20
+
+
+def test_stretches_hold_whole_words():
+    name = "a" * 50
+    text = f"word {name}(at){name}.example and some more words that follow here 7{name} end"
+    assert [text[a:b] for a, b in pii._stretches(text)] == [f"{name}(at){name}.example", f"words that follow here 7{name}"]
+    assert pii._stretches("no sign here") == [] and pii._stretches("x" * 99 + "@") == [(0, 100)]
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "block")],
                                   "host string, path string, verdict string")
