@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.llm.store import stored
+
 
 def split_groups(rows: DataFrame, key: str, node: str, part_rows: int) -> DataFrame:
     """Members of groups of two or more, once per pair of parts, sorted by group.
@@ -34,6 +36,20 @@ def split_groups(rows: DataFrame, key: str, node: str, part_rows: int) -> DataFr
             .repartition(*keys).sortWithinPartitions(*keys))
 
 
+def join_hot(rows: DataFrame, others: DataFrame, key: str, most: int = 512) -> DataFrame:
+    """Inner join of ``rows`` with ``others``, which has one row for each ``key``, however many rows share a key.
+
+    Keys with more than one in ``most`` of all rows, of which there are fewer than
+    ``most``, are joined by broadcast, so their rows stay where they are.
+    """
+    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    limit = rows.count() / most
+    hot = stored(others.join(sizes.filter(F.col("_n") > max(limit, 1)).select(key), key, "left_semi"), "hot-keys")
+    here = rows.join(F.broadcast(hot), key)
+    rest = rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(others, key)
+    return here.unionByName(rest)
+
+
 def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Tables of adjacent rows with equal keys, also where a run spans batches."""
     held: list[pa.RecordBatch] = []

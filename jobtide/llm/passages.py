@@ -12,22 +12,25 @@ source, with or without punctuation. Then:
 3. Candidates of a band are verified by exact Jaccard similarity, and verified
    links are clustered into connected components.
 4. The first paragraph of a component (by document and place) stays. Runs of
-   later ones that reach ``min_run`` words are repeated passages; shorter
-   runs, such as a licence line, are left alone.
+   later ones are compared with it word by word beyond their ends, and joined
+   across changed words while the whole passage keeps the similarity. What
+   reaches ``min_run`` words is a repeated passage; shorter runs, such as a
+   licence line, are left alone.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.llm.bloom import build_filter, may_hold
 from jobtide.llm.components import components
-from jobtide.llm.groups import forest, runs, split_groups
+from jobtide.llm.groups import forest, join_hot, runs, split_groups
 from jobtide.llm.store import stored, text_batches
 from jobtide.llm.wordspans import mix, span_hash, split_words
 
@@ -37,6 +40,8 @@ REACH = 4
 #: Blocks of the candidate filter: at most 64 MB on each worker.
 MAX_BLOCKS = 1 << 23
 PART_ROWS = 256
+#: Words that each candidate knows on either side.
+AROUND = 32
 
 
 def tune_bands(similarity: float, recall: float, max_bands: int = 4) -> tuple[int, int]:
@@ -82,6 +87,8 @@ class Paragraphs:
         origin = characters[words.text_start[self.text]]
         self.start = characters[words.start[self.first]] - origin
         self.end = characters[words.end[self.last]] - origin
+        self.at = self.first - np.searchsorted(words.text, self.text)  # words before it in its text
+        self.word = (words.hash.astype(np.uint32) | 1, words.text, characters[words.start], characters[words.end])
 
         # Shingles: all runs of five words, or the whole paragraph if it is shorter.
         counts = np.maximum(self.words - SHINGLE + 1, 1)
@@ -90,6 +97,17 @@ class Paragraphs:
         self.shingles = span_hash(words.hash, place, np.minimum(place + SHINGLE, np.repeat(self.last + 1, counts)))
         self.shingle_count = counts
 
+    def around(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words before and behind some paragraphs, nearest first, as (paragraph, side, word): hashes, and how many
+        characters lie between a paragraph and the far end of each word. Beyond the text, hashes are 0."""
+        hashes, text, start, end = self.word
+        steps = np.arange(1, AROUND + 1)
+        place = np.stack([self.first[which, None] - steps, self.last[which, None] + steps], axis=1)
+        inside = np.clip(place, 0, max(hashes.size - 1, 0))
+        there = (place == inside) & (text[inside] == self.text[which, None, None])
+        far = np.stack([start[self.first[which], None] - start[inside[:, 0]], end[inside[:, 1]] - end[self.last[which], None]], axis=1)
+        return np.where(there, hashes[inside], 0).astype(np.uint32), np.where(there, far, 0).astype(np.uint32)
+
     def bands(self, bands: int, rows: int) -> np.ndarray:
         """A 64-bit key for each paragraph (row) and band (column)."""
         keys = np.zeros((self.first.size, bands), np.uint64)
@@ -152,13 +170,15 @@ def _candidates(docs: DataFrame, contents: DataFrame) -> DataFrame:
             place = np.arange(counts.sum()) + np.repeat(found.shingle_from[keep] - offsets[:-1], counts)
             shingles = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.shingles[place].view(np.int64)))
             ids = batch.column("doc_id").take(pa.array(found.text[keep]))
+            around = [pa.array([row.tobytes() for row in side], pa.binary()) for side in found.around(keep)]
             yield pa.RecordBatch.from_arrays(
                 [ids, *(pa.array(c[keep].astype(np.int64)) for c in
-                        (found.number, found.start, found.end, found.words, found.content)), shingles],
-                ["doc_id", "number", "start", "end", "words", "content", "shingles"])
+                        (found.number, found.at, found.start, found.end, found.words, found.content)), shingles, *around],
+                ["doc_id", "number", "at", "start", "end", "words", "content", "shingles", "near", "far"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, number long, start long, end long, words long, content long, shingles array<long>")
+        run, "doc_id long, number long, at long, start long, end long, words long, content long, shingles array<long>, "
+             "near binary, far binary")
 
 
 def _verify(similarity: float):
@@ -184,13 +204,111 @@ def _verify(similarity: float):
     return run
 
 
+@dataclass
+class Run:
+    """Words ``first`` to ``last`` of a text, characters ``start`` to ``end``, and where the same words are kept."""
+    first: int
+    last: int
+    start: int
+    end: int
+    kept: tuple[int, int]  # the document and word at which the first paragraph's copy begins
+    kept_end: tuple[int, int]
+    documents: set[int]
+    changed: int = 0  # shingles that differ, at most
+    ends: list[dict] = field(default_factory=list)  # its first and last paragraph
+
+    def joined(self, later: Run, changed: int = 0) -> Run:
+        """This run up to the end of one that follows or overlaps."""
+        return Run(self.first, max(self.last, later.last), self.start, max(self.end, later.end), self.kept, later.kept_end,
+                   self.documents | later.documents, self.changed + later.changed + changed, [self.ends[0], later.ends[1]])
+
+
+def _shared_words(row: dict, side: int) -> tuple[int, int]:
+    """How many words next to two paragraphs are the same, and how many there are up to the end of what is the same again
+    behind one changed, added or missing word. That part must have at least four words, or the second number is 0."""
+    a, b = (np.frombuffer(row[x], np.uint32).reshape(2, AROUND)[side] for x in ("near", "kept_near"))
+
+    def same(mine: int, kept: int) -> int:
+        size = AROUND - max(mine, kept)
+        x = a[mine:mine + size]
+        return int(np.argmin(np.append((x == b[kept:kept + size]) & (x != 0), False)))
+
+    exact = same(0, 0)
+    if exact == AROUND:
+        return exact, 0
+    again, skipped = max((same(exact + i, exact + j), i) for i, j in ((1, 1), (1, 0), (0, 1)))
+    return exact, exact + skipped + again if again > 3 else 0
+
+
+def join_runs(rows: list[dict], similarity: float) -> list[Run]:
+    """Passages of one document from its repeated paragraphs, which are in order.
+
+    Neighbouring paragraphs form a run, and equal words beyond its ends are added. Two runs
+    that are kept in one document become one passage if, with all words between them counted as
+    changed, its Jaccard similarity to what is kept is still reached. So do words behind a single changed one.
+    """
+    def alike(size: int, changed: int) -> bool:
+        shingles = size - SHINGLE + 1
+        return shingles - changed >= similarity * (shingles + changed)
+
+    def extend(run: Run, row: dict, side: int, beyond: int) -> None:
+        """Move an end of a run outwards by some words."""
+        far = int(np.frombuffer(row["far"], np.uint32).reshape(2, AROUND)[side, beyond - 1])
+        if side == 0:
+            run.first, run.start = row["at"] - beyond, row["start"] - far
+        else:
+            run.last, run.end = row["at"] + row["words"] + beyond, row["end"] + far
+
+    found: list[Run] = []
+    for i, row in enumerate(rows):
+        kept = row["kept_doc"], row["kept_at"]
+        run = Run(row["at"], row["at"] + row["words"], row["start"], row["end"], kept,
+                  (kept[0], kept[1] + row["kept_words"]), {kept[0]})
+        run.ends = [row, row]
+        if i == 0 or rows[i - 1]["number"] + 1 != row["number"]:
+            more = _shared_words(row, 0)[0]
+            if kept[0] == row["doc_id"]:  # the kept copy stands before it in the same text
+                more = min(more, max(0, row["at"] - run.kept_end[1]))
+            if more:
+                extend(run, row, 0, more)
+                run.kept = kept[0], kept[1] - more
+        if i + 1 == len(rows) or rows[i + 1]["number"] != row["number"] + 1:
+            more = _shared_words(row, 1)[0]
+            if more:
+                extend(run, row, 1, more)
+                run.kept_end = kept[0], run.kept_end[1] + more
+        if found and run.first <= found[-1].last:
+            found[-1] = found[-1].joined(run)
+        else:
+            found.append(run)
+    exact, found = found, []
+    for run in exact:
+        if found and run.kept[0] == found[-1].kept_end[0] and run.kept[1] >= found[-1].kept_end[1]:
+            gap = max(run.first - found[-1].last, run.kept[1] - found[-1].kept_end[1])
+            both = found[-1].joined(run, gap + SHINGLE - 1)
+            if alike(both.last - both.first, both.changed):
+                found[-1] = both
+                continue
+        found.append(run)
+    for i, run in enumerate(found):
+        for side, row in enumerate(run.ends):
+            mine = _shared_words(row, side)[1]
+            beyond = mine - (row["at"] - run.first if side == 0 else run.last - row["at"] - row["words"])
+            free = (run.first - (found[i - 1].last if i else 0) if side == 0 else
+                    found[i + 1].first - run.last if i + 1 < len(found) else beyond)
+            if 0 < beyond <= free and row["kept_doc"] != row["doc_id"] and alike(run.last - run.first + beyond, run.changed + SHINGLE):
+                extend(run, row, side, mine)
+                run.changed += SHINGLE
+    return found
+
+
 def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float = 0.98,
                       min_run: int = 20) -> DataFrame:
-    """(doc_id, start, end, words, kept_doc_ids): passages whose every paragraph stands in an earlier place too.
+    """(doc_id, start, end, words, kept_doc_ids): passages that stand in an earlier place too, up to a few changed words.
 
     ``start`` and ``end`` count characters of the text, ``kept_doc_ids`` lists
-    the documents in which the paragraphs stay. Paragraphs are compared by
-    their five-word shingles. Null and empty texts have no passages; documents
+    the documents with the first copies of its paragraphs. Paragraphs and passages are
+    compared by their five-word shingles. Null and empty texts have no passages; documents
     that share a doc_id are taken for one text.
     """
     bands, rows = tune_bands(similarity, recall)
@@ -198,36 +316,45 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
                     .mapInArrow(_shared, "key long, content long").distinct(), "bands")
     found = stored(_candidates(docs, shared.select("content").distinct()), "paragraphs")
 
-    sets = found.groupBy("content").agg(F.any_value("shingles").alias("shingles"))
-    groups = split_groups(shared, "key", "content", PART_ROWS).join(sets, "content")
+    contents = stored(found.groupBy("content").agg(F.any_value("shingles").alias("shingles"),
+                                                   F.min(F.struct("doc_id", "number")).alias("first")), "contents")
+    groups = split_groups(shared, "key", "content", PART_ROWS).join(contents.select("content", "shingles"), "content")
     keys = ["key", "part_a", "part_b"]
     links = groups.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_verify(similarity), "a long, b long")
-    clustered = (found.drop("shingles").join(components(links).withColumnRenamed("node", "content"), "content", "left")
+    clustered = (contents.select("content", "first").join(components(links).withColumnRenamed("node", "content"), "content", "left")
                  .withColumn("component", F.coalesce("component", "content")))
-    firsts = clustered.groupBy("component").agg(F.min(F.struct("doc_id", "number")).alias("first"))
-    later = clustered.join(firsts, "component").filter(F.struct("doc_id", "number") != F.col("first"))
-
-    # Adjacent numbers minus their rank are equal: that value names a run.
-    order = Window.partitionBy("doc_id").orderBy("number")
-    return (later.withColumn("run", F.col("number") - F.dense_rank().over(order)).groupBy("doc_id", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-                 F.array_sort(F.collect_set("first.doc_id")).alias("kept_doc_ids"))
-            .filter(F.col("words") >= min_run).drop("run"))
+    firsts = clustered.groupBy("component").agg(F.min("first").alias("first")).select("component", "first.*")
+    kept = firsts.join(found, ["doc_id", "number"]).select(
+        "component", F.col("doc_id").alias("kept_doc"), F.col("number").alias("kept_number"), F.col("at").alias("kept_at"),
+        F.col("words").alias("kept_words"), F.col("near").alias("kept_near")).dropDuplicates(["component"])
+    places = join_hot(clustered.select("content", "component"), kept, "component").drop("component")
+    later = (join_hot(found.drop("shingles"), places, "content")
+             .filter("doc_id != kept_doc or number != kept_number").dropDuplicates(["doc_id", "number"]))
+
+    def passages(batches):
+        for group in runs(batches, ["doc_id"]):
+            rows = group.to_pylist()
+            joined = [r for r in join_runs(rows, similarity) if r.last - r.first >= min_run]
+            if joined:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([rows[0]["doc_id"]] * len(joined)), pa.array([r.start for r in joined]),
+                     pa.array([r.end for r in joined]), pa.array([r.last - r.first for r in joined]),
+                     pa.array([sorted(r.documents) for r in joined])], ["doc_id", "start", "end", "words", "kept_doc_ids"])
+
+    return later.repartition("doc_id").sortWithinPartitions("doc_id", "number").mapInArrow(
+        passages, "doc_id long, start long, end long, words long, kept_doc_ids array<long>")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the given character ranges cut out of ``text`` and ``n_chars`` counted anew; all columns stay."""
-    cuts = (passages.groupBy(F.col("doc_id").alias("_doc_id"))
-            .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_cuts")))
+    cuts = passages.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("cuts"))
     # What stays lies between the end of one cut and the start of the next.
-    begins = F.concat(F.array(F.lit(0).cast("long")), F.col("_cuts.end"))
-    ends = F.concat(F.col("_cuts.start"), F.array(F.length("text").cast("long")))
-    kept = F.array_join(F.transform(F.arrays_zip(begins.alias("b"), ends.alias("e")), lambda x: F.substring(
-        F.col("text"), (x["b"] + 1).cast("int"), (x["e"] - x["b"]).cast("int"))), "")
-    joined = docs.join(cuts, F.col("doc_id") == F.col("_doc_id"), "left")
-    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(kept)
-    out = joined.withColumn("_text", text).withColumn("text", F.col("_text"))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_cuts").isNull(), F.col("n_chars"))
-                             .otherwise(F.length("_text").cast("long")))
-    return out.select(*docs.columns)
+    text = F.col("doc.text")
+    begins = F.concat(F.array(F.lit(0).cast("long")), F.col("cuts.end"))
+    ends = F.concat(F.col("cuts.start"), F.array(F.length(text).cast("long")))
+    left = F.array_join(F.transform(F.arrays_zip(begins.alias("b"), ends.alias("e")), lambda x: F.substring(
+        text, (x["b"] + 1).cast("int"), (x["e"] - x["b"]).cast("int"))), "")
+    joined = docs.select(F.struct(*docs.columns).alias("doc")).join(cuts, F.col("doc.doc_id") == F.col("doc_id"), "left")
+    changed = {"text": left, "n_chars": F.length(left).cast("long")}
+    return joined.select(*[(F.when(F.col("cuts").isNull(), F.col("doc")[c]).otherwise(changed[c]) if c in changed
+                            else F.col("doc")[c]).alias(c) for c in docs.columns])

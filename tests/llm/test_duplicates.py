@@ -104,7 +104,7 @@ def test_passages_inside_other_texts_are_found_once(documents):
                      4: None, 5: "", 6: f"{short}\n{prose(5)}", 7: f"{short}\n{prose(5)}"}
     docs = documents(texts)
     found = passages.repeated_passages(docs)
-    assert {r.doc_id: r.kept_doc_ids for r in found.collect()} == {2: [1], 3: [1]}
+    assert sorted((r.doc_id, r.words, r.kept_doc_ids) for r in found.collect()) == [(2, 66, [1]), (3, 66, [1, 2])]
     left = {r.doc_id: r for r in passages.remove_passages(docs, found).collect()}
     assert left[1].text == texts[1] and left[4].text is None and left[1].asDict().keys() == set(docs.columns)
     middle = " ".join(shared.split()[22:44])
@@ -124,6 +124,48 @@ def test_passages_without_punctuation_are_found(documents):
     assert {r.doc_id: r.kept_doc_ids for r in found} == {100 + i: [i] for i in range(60)}
 
 
+def test_passages_with_a_changed_word_are_removed_whole(documents):
+    draw, texts, parts = random.Random(13), {}, {}
+    for i in range(80):
+        shared = _words(draw, 60).split()
+        edited = shared.copy()
+        edited[draw.randrange(5, 55)] = "changed"
+        parts[i] = _words(draw, draw.randint(20, 60)), " ".join(edited), _words(draw, draw.randint(20, 60))
+        texts[i] = f"{_words(draw, 30)} {' '.join(shared)} {_words(draw, 30)}"
+        texts[100 + i] = " ".join(parts[i])
+    found = passages.repeated_passages(documents(texts))
+    left = {r.doc_id: r.text for r in passages.remove_passages(documents(texts), found).collect()}
+    assert all(left[i] == texts[i] for i in range(80))
+    whole = sum(left[100 + i] == f"{before}  {after}" for i, (before, _, after) in parts.items())
+    assert whole >= 0.9 * 80, whole
+
+
+def _plain_repeats(texts, least):
+    """For each text, which words stand in a run of at least ``least`` words that an earlier text has too."""
+    seen, out = set(), {}
+    for i, text in sorted(texts.items()):
+        words = text.split()
+        grams = [tuple(words[j:j + least]) for j in range(len(words) - least + 1)]
+        out[i] = {k for j, gram in enumerate(grams) if gram in seen for k in range(j, j + least)}
+        seen.update(grams)
+    return out
+
+
+def test_repeated_words_match_brute_force(documents):
+    draw = random.Random(14)
+    pool = [_words(draw, draw.randint(40, 90)) for _ in range(12)]
+    texts = {i: " ".join(draw.choice([_words(draw, 30), draw.choice(pool)]) for _ in range(4)) for i in range(120)}
+    expected = _plain_repeats(texts, 20)
+    got = {i: set() for i in texts}
+    for r in passages.repeated_passages(documents(texts)).collect():
+        before = len(texts[r.doc_id][:r.start].split())
+        got[r.doc_id] |= set(range(before, before + r.words))
+    wrong = sum(len(got[i] - expected[i]) for i in texts)
+    missed = sum(len(expected[i] - got[i]) for i in texts)
+    every = sum(map(len, expected.values()))
+    assert every > 5000 and missed < 0.02 * every and wrong < 0.02 * every, (every, missed, wrong)
+
+
 def test_bands_reach_the_wanted_recall():
     bands, rows = passages.tune_bands(0.8, 0.98)
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.98 and (bands, rows) == (4, 2)

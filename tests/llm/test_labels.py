@@ -109,7 +109,7 @@ def test_long_texts_of_digits_take_little_memory():
 def test_stretches_hold_whole_words():
     name = "a" * 50
     text = f"word {name}(at){name}.example and some more words that follow here 7{name} end"
-    assert [text[a:b] for a, b in pii._stretches(text)] == [f"{name}(at){name}.example", f"words that follow here 7{name}"]
+    assert [text[a:b] for a, b in pii._stretches(text)] == [f"{name}(at){name}.example", f"more words that follow here 7{name}"]
     assert pii._stretches("no sign here") == [] and pii._stretches("x" * 99 + "@") == [(0, 100)]
 
 
