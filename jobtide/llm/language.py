@@ -100,10 +100,15 @@ def train(labelled: DataFrame, texts_per_language: int = 500) -> ContextTrees |
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; rows with a null text or
     language are not used. Which texts are taken is fixed by a hash of their id.
     """
-    usable = labelled.filter("text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.select("doc_id", "lang").withColumn("_nth", F.row_number().over(order))
-              .filter(F.col("_nth") <= texts_per_language).select("doc_id").distinct())
+    usable = labelled.filter("text is not null and lang is not null").select("doc_id", "lang", "text")
+    # A share of the texts that holds enough of each language: a common one is never brought together. The trees
+    # hold every language anyway, so one row for each may be broadcast.
+    sizes = usable.groupBy("lang").agg((3 * texts_per_language / F.count(F.lit(1))).alias("share"))
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    some = usable.select("doc_id", "lang").join(F.broadcast(sizes), "lang").filter(lot <= F.col("share"))
+    order = Window.partitionBy("lang").orderBy(lot, "doc_id")
+    chosen = (some.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= texts_per_language)
+              .select("doc_id").distinct())
 
     def count(batches):
         for batch in batches:

@@ -42,8 +42,11 @@ from jobtide.llm.store import kept_by_worker, stored, text_batches
 CLASSES = 256
 #: Words whose ids a worker remembers.
 CACHED_WORDS = 800_000
-#: A stop behind anything but a letter or digit, which belongs to the same token run.
-GLUED = re.compile(r"[^\w\s][.,]|[_\u0130][.,]")
+#: Longer words are encoded anew each time, so that the cache stays small.
+CACHED_LENGTH = 100
+#: A stop behind anything but a letter or digit, which belongs to the same token run. To the library,
+#: the separators U+001C to U+001F are not white space.
+GLUED = re.compile(r"[^\w\s][.,]|[_\u0130\x1c-\x1f][.,]")
 END = b"\x00\x00\x00\x00"
 
 
@@ -82,7 +85,8 @@ class Encoder(dict):
             ids = self[word[0].lower() + word[1:]]
         else:
             ids = array("I", self._library_ids(word)).tobytes()
-        self[word] = ids
+        if len(word) <= CACHED_LENGTH:
+            self[word] = ids
         return ids
 
     def _library_ids(self, word: str) -> list[int]:
