@@ -25,32 +25,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if trees is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     judge = language.language_of(spark, trees)
-    judged = docs.withColumn("_found", judge("text"))
-    known = (F.col("_found.lang_pred") != language.UNKNOWN) & (F.col("_found.score") > 0.5)
-    return judged.filter(known).withColumn("lang", F.col("_found.lang_pred")).select(*docs.columns)
+    judged = docs.select(F.struct(*docs.columns).alias("doc"), judge("text").alias("found"))
+    known = (F.col("found.lang_pred") != language.UNKNOWN) & (F.col("found.score") > 0.5)
+    return judged.filter(known).select(*[F.col("found.lang_pred").alias(c) if c == "lang" else F.col("doc")[c].alias(c)
+                                         for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the first document of each group of near-duplicates; null texts and texts without words form one group."""
     prepare(spark)
     found = simhash.near_duplicates(docs, shingle=3, max_bits=3)
     return docs.join(found.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has too."""
+    """Cut passages that an earlier document has too; null and empty texts stay as they are."""
     prepare(spark)
     return passages.remove_passages(docs, passages.repeated_passages(docs))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace addresses, card and phone numbers by their kind."""
+    """Replace addresses, card and phone numbers by their kind; null and empty texts stay as they are."""
     prepare(spark)
     return pii.mask_personal_data(docs, pii.train_tagger(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the texts and pack them into sequences of 2048 tokens."""
+    """Tokenize the texts and pack them into sequences of 2048 tokens; a null or empty text is one closing token."""
     prepare(spark)
     return packing.pack(packing.token_pieces(docs, tokenizer("word_bpe_49k.json"), 2048), 2048)
 
