@@ -22,10 +22,11 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.llm.bloom import build_filter, may_hold
@@ -40,7 +41,7 @@ REACH = 4
 #: Blocks of the candidate filter: at most 64 MB on each worker.
 MAX_BLOCKS = 1 << 23
 PART_ROWS = 256
-#: Words that each candidate knows on either side.
+#: Words on either side by which the ends of a run are compared.
 AROUND = 32
 
 
@@ -91,11 +92,16 @@ class Paragraphs:
         self.word = (words.hash.astype(np.uint32) | 1, words.text, characters[words.start], characters[words.end])
 
         # Shingles: all runs of five words, or the whole paragraph if it is shorter.
-        counts = np.maximum(self.words - SHINGLE + 1, 1)
-        self.shingle_from = np.cumsum(counts) - counts
-        place = np.arange(counts.sum()) - np.repeat(self.shingle_from, counts) + np.repeat(self.first, counts)
-        self.shingles = span_hash(words.hash, place, np.minimum(place + SHINGLE, np.repeat(self.last + 1, counts)))
-        self.shingle_count = counts
+        self.shingle_count = np.maximum(self.words - SHINGLE + 1, 1)
+        self.shingle_from = np.cumsum(self.shingle_count) - self.shingle_count
+        self.all_words = words.hash
+
+    @cached_property
+    def shingles(self) -> np.ndarray:
+        place = (np.arange(self.shingle_count.sum()) - np.repeat(self.shingle_from, self.shingle_count)
+                 + np.repeat(self.first, self.shingle_count))
+        ends = np.repeat(self.last + 1, self.shingle_count)
+        return span_hash(self.all_words, place, np.minimum(place + SHINGLE, ends))
 
     def around(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The words before and behind some paragraphs, nearest first, as (paragraph, side, word): hashes, and how many
@@ -170,15 +176,35 @@ def _candidates(docs: DataFrame, contents: DataFrame) -> DataFrame:
             place = np.arange(counts.sum()) + np.repeat(found.shingle_from[keep] - offsets[:-1], counts)
             shingles = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.shingles[place].view(np.int64)))
             ids = batch.column("doc_id").take(pa.array(found.text[keep]))
-            around = [pa.array([row.tobytes() for row in side], pa.binary()) for side in found.around(keep)]
             yield pa.RecordBatch.from_arrays(
                 [ids, *(pa.array(c[keep].astype(np.int64)) for c in
-                        (found.number, found.at, found.start, found.end, found.words, found.content)), shingles, *around],
-                ["doc_id", "number", "at", "start", "end", "words", "content", "shingles", "near", "far"])
+                        (found.number, found.at, found.start, found.end, found.words, found.content)), shingles],
+                ["doc_id", "number", "at", "start", "end", "words", "content", "shingles"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, number long, at long, start long, end long, words long, content long, shingles array<long>, "
-             "near binary, far binary")
+        run, "doc_id long, number long, at long, start long, end long, words long, content long, shingles array<long>")
+
+
+def _surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(place, near, far): the words around the ``wanted`` paragraphs (``doc_id``, ``number``), and around few others."""
+    key = F.shiftleft("doc_id", 17).bitwiseXOR(F.col("number"))
+    blocks = min(MAX_BLOCKS, 1 << max(10, (wanted.count() // 4).bit_length()))
+    filled = docs.sparkSession.sparkContext.broadcast(build_filter(wanted, key, blocks))
+
+    def run(batches):
+        for batch, texts in text_batches(batches):
+            found = Paragraphs(texts)
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[found.text].astype(np.int64)
+            keep = np.flatnonzero(may_hold(filled.value, (ids << 17) ^ found.number))
+            near, far = found.around(keep)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[keep]), pa.array(found.number[keep].astype(np.int64)),
+                 *(pa.array([row.tobytes() for row in side], pa.binary()) for side in (near, far))],
+                ["doc_id", "number", "near", "far"])
+
+    return (docs.select(F.col("doc_id").cast("long"), "text")
+            .mapInArrow(run, "doc_id long, number long, near binary, far binary").dropDuplicates(["doc_id", "number"])
+            .select(F.struct("doc_id", "number").alias("place"), "near", "far"))
 
 
 def _verify(similarity: float):
@@ -311,8 +337,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
     compared by their five-word shingles. Null and empty texts have no passages; documents
     that share a doc_id are taken for one text.
     """
-    bands, rows = tune_bands(similarity, recall)
-    shared = stored(_banded(docs, bands, rows).repartition("key").sortWithinPartitions("key")
+    shared = stored(_banded(docs, *tune_bands(similarity, recall)).repartition("key").sortWithinPartitions("key")
                     .mapInArrow(_shared, "key long, content long").distinct(), "bands")
     found = stored(_candidates(docs, shared.select("content").distinct()), "paragraphs")
 
@@ -324,24 +349,36 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
     clustered = (contents.select("content", "first").join(components(links).withColumnRenamed("node", "content"), "content", "left")
                  .withColumn("component", F.coalesce("component", "content")))
     firsts = clustered.groupBy("component").agg(F.min("first").alias("first")).select("component", "first.*")
-    kept = firsts.join(found, ["doc_id", "number"]).select(
+    places = found.select("doc_id", "number", "at", "start", "end", "words", "content")
+    kept = firsts.join(places, ["doc_id", "number"]).select(
         "component", F.col("doc_id").alias("kept_doc"), F.col("number").alias("kept_number"), F.col("at").alias("kept_at"),
-        F.col("words").alias("kept_words"), F.col("near").alias("kept_near")).dropDuplicates(["component"])
-    places = join_hot(clustered.select("content", "component"), kept, "component").drop("component")
-    later = (join_hot(found.drop("shingles"), places, "content")
-             .filter("doc_id != kept_doc or number != kept_number").dropDuplicates(["doc_id", "number"]))
+        F.col("words").alias("kept_words")).dropDuplicates(["component"])
+    copies = join_hot(clustered.select("content", "component"), kept, "component").drop("component")
+    order = Window.partitionBy("doc_id").orderBy("number")
+    inside = (F.lag("number").over(order) == F.col("number") - 1) & (F.lead("number").over(order) == F.col("number") + 1)
+    later = stored(join_hot(places, copies, "content").filter("doc_id != kept_doc or number != kept_number")
+                   .dropDuplicates(["doc_id", "number"]).withColumn("ends", ~F.coalesce(inside, F.lit(False))), "repeats")
+
+    # Only the ends of runs are compared with what surrounds the kept copy.
+    ends = later.filter("ends").select(F.struct("doc_id", "number").alias("place"),
+                                       F.struct(F.col("kept_doc").alias("doc_id"), F.col("kept_number").alias("number")).alias("copy"))
+    wanted = ends.select("place.*").union(ends.select("copy.*")).distinct()
+    around = stored(_surroundings(docs, wanted), "surroundings")
+    beside = (join_hot(ends, around.select(F.col("place").alias("copy"), F.col("near").alias("kept_near")), "copy")
+              .join(around, "place").select("place.*", "near", "far", "kept_near"))
+    rows = later.join(beside, ["doc_id", "number"], "left").drop("ends", "content")
 
     def passages(batches):
         for group in runs(batches, ["doc_id"]):
-            rows = group.to_pylist()
-            joined = [r for r in join_runs(rows, similarity) if r.last - r.first >= min_run]
+            pieces = group.to_pylist()
+            joined = [r for r in join_runs(pieces, similarity) if r.last - r.first >= min_run]
             if joined:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([rows[0]["doc_id"]] * len(joined)), pa.array([r.start for r in joined]),
+                    [pa.array([pieces[0]["doc_id"]] * len(joined)), pa.array([r.start for r in joined]),
                      pa.array([r.end for r in joined]), pa.array([r.last - r.first for r in joined]),
                      pa.array([sorted(r.documents) for r in joined])], ["doc_id", "start", "end", "words", "kept_doc_ids"])
 
-    return later.repartition("doc_id").sortWithinPartitions("doc_id", "number").mapInArrow(
+    return rows.repartition("doc_id").sortWithinPartitions("doc_id", "number").mapInArrow(
         passages, "doc_id long, start long, end long, words long, kept_doc_ids array<long>")
 
 
