@@ -342,22 +342,21 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
     found = stored(_candidates(docs, shared.select("content").distinct()), "paragraphs")
 
     contents = stored(found.groupBy("content").agg(F.any_value("shingles").alias("shingles"),
-                                                   F.min(F.struct("doc_id", "number")).alias("first")), "contents")
+                                                   F.min(F.struct("doc_id", "number", "at", "words")).alias("first")), "contents")
     groups = split_groups(shared, "key", "content", PART_ROWS).join(contents.select("content", "shingles"), "content")
     keys = ["key", "part_a", "part_b"]
     links = groups.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_verify(similarity), "a long, b long")
     clustered = (contents.select("content", "first").join(components(links).withColumnRenamed("node", "content"), "content", "left")
                  .withColumn("component", F.coalesce("component", "content")))
-    firsts = clustered.groupBy("component").agg(F.min("first").alias("first")).select("component", "first.*")
-    places = found.select("doc_id", "number", "at", "start", "end", "words", "content")
-    kept = firsts.join(places, ["doc_id", "number"]).select(
-        "component", F.col("doc_id").alias("kept_doc"), F.col("number").alias("kept_number"), F.col("at").alias("kept_at"),
-        F.col("words").alias("kept_words")).dropDuplicates(["component"])
-    copies = join_hot(clustered.select("content", "component"), kept, "component").drop("component")
+    names = {"doc_id": "kept_doc", "number": "kept_number", "at": "kept_at", "words": "kept_words"}
+    firsts = (clustered.groupBy("component").agg(F.min("first").alias("first"))
+              .select("component", *[F.col(f"first.{c}").alias(name) for c, name in names.items()]))
+    copies = join_hot(clustered.select("content", "component"), firsts, "component").drop("component")
     order = Window.partitionBy("doc_id").orderBy("number")
     inside = (F.lag("number").over(order) == F.col("number") - 1) & (F.lead("number").over(order) == F.col("number") + 1)
-    later = stored(join_hot(places, copies, "content").filter("doc_id != kept_doc or number != kept_number")
-                   .dropDuplicates(["doc_id", "number"]).withColumn("ends", ~F.coalesce(inside, F.lit(False))), "repeats")
+    later = stored(join_hot(found.drop("shingles"), copies, "content").drop("content")
+                   .filter("doc_id != kept_doc or number != kept_number")
+                   .withColumn("ends", ~F.coalesce(inside, F.lit(False))), "repeats")
 
     # Only the ends of runs are compared with what surrounds the kept copy.
     ends = later.filter("ends").select(F.struct("doc_id", "number").alias("place"),
@@ -366,11 +365,14 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
     around = stored(_surroundings(docs, wanted), "surroundings")
     beside = (join_hot(ends, around.select(F.col("place").alias("copy"), F.col("near").alias("kept_near")), "copy")
               .join(around, "place").select("place.*", "near", "far", "kept_near"))
-    rows = later.join(beside, ["doc_id", "number"], "left").drop("ends", "content")
+    rows = later.drop("ends").unionByName(beside, allowMissingColumns=True)
 
     def passages(batches):
         for group in runs(batches, ["doc_id"]):
-            pieces = group.to_pylist()
+            by_number: dict[int, dict] = {}
+            for row in group.to_pylist():  # a paragraph and, for ends, what surrounds it
+                by_number.setdefault(row["number"], {}).update((k, v) for k, v in row.items() if v is not None)
+            pieces = list(by_number.values())
             joined = [r for r in join_runs(pieces, similarity) if r.last - r.first >= min_run]
             if joined:
                 yield pa.RecordBatch.from_arrays(
