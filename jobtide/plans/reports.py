@@ -230,7 +230,11 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
         "fact_daily_jobs": G.fact_daily_jobs(s),
         "skill_trends": G.skill_trends(skilled),
     }
-    return Q.check_constraints(X.serving_tables(s, gold))
+    try:
+        report = Q.check_constraints(X.serving_tables(s, gold))
+        return spark.createDataFrame(report.collect(), report.schema)  # one row for each constraint
+    finally:
+        skilled.unpersist()
 
 
 def register_serving_views(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

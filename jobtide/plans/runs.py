@@ -92,4 +92,7 @@ def run_quality_checks(spark: SparkSession, data_dir: str, as_of=None, min_rows:
     as_of = _as_of(spark, data_dir, as_of)
     jobs_df = silver(spark, data_dir).persist()
     dim = G.dim_skills(G.with_skills(jobs_df))
-    return jobs.run_quality_checks(spark, jobs_df, dim, as_of, min_rows, fail=fail)
+    try:
+        return jobs.run_quality_checks(spark, jobs_df, dim, as_of, min_rows, fail=fail)
+    finally:
+        jobs_df.unpersist()
