@@ -21,7 +21,7 @@ source, with or without punctuation. Then:
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -103,15 +103,15 @@ class Paragraphs:
         ends = np.repeat(self.last + 1, self.shingle_count)
         return span_hash(self.all_words, place, np.minimum(place + SHINGLE, ends))
 
-    def around(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The words before and behind some paragraphs, nearest first, as (paragraph, side, word): hashes, and how many
+    def around(self, which: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words before (``side`` 0) or behind (1) some paragraphs, nearest first, a row for each: hashes, and how many
         characters lie between a paragraph and the far end of each word. Beyond the text, hashes are 0."""
         hashes, text, start, end = self.word
-        steps = np.arange(1, AROUND + 1)
-        place = np.stack([self.first[which, None] - steps, self.last[which, None] + steps], axis=1)
+        edge = (self.last if side else self.first)[which, None]
+        place = edge + np.arange(1, AROUND + 1) * (1 if side else -1)
         inside = np.clip(place, 0, max(hashes.size - 1, 0))
-        there = (place == inside) & (text[inside] == self.text[which, None, None])
-        far = np.stack([start[self.first[which], None] - start[inside[:, 0]], end[inside[:, 1]] - end[self.last[which], None]], axis=1)
+        there = (place == inside) & (text[inside] == self.text[which, None])
+        far = end[inside] - end[edge] if side else start[edge] - start[inside]
         return np.where(there, hashes[inside], 0).astype(np.uint32), np.where(there, far, 0).astype(np.uint32)
 
     def bands(self, bands: int, rows: int) -> np.ndarray:
@@ -127,38 +127,28 @@ class Paragraphs:
 
 
 def _banded(docs: DataFrame, bands: int, rows: int) -> DataFrame:
-    """(key, content, copies) for each band of each distinct paragraph, counted within small batches."""
+    """(key, content) for each band of each distinct paragraph in small batches, twice if it recurs in its batch."""
     def run(batches):
         for _, texts in text_batches(batches):
             found = Paragraphs(texts)
             content, at, copies = np.unique(found.content, return_index=True, return_counts=True)
-            keys = found.bands(bands, rows)[at]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel()), pa.array(np.repeat(content, bands)),
-                 pa.array(np.repeat(np.minimum(copies, 2), bands).astype(np.int8))], ["key", "content", "copies"])
+            times = np.minimum(copies, 2)
+            keys = found.bands(bands, rows)[np.repeat(at, times)]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(content, times * bands))], ["key", "content"])
 
-    return docs.select("text").mapInArrow(run, "key long, content long, copies byte")
+    return docs.select("text").mapInArrow(run, "key long, content long")
 
 
 def _shared(batches):
-    """Rows of keys that occur more than once, from rows sorted by key."""
-    held = None
+    """Rows of keys that occur more than once, from rows sorted by key. A row at a batch's end may come twice."""
+    held = []
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        table = pa.Table.from_batches([held, batch] if held else [batch]).combine_chunks()
-        key, copies = table["key"].to_numpy(), table["copies"].to_numpy()
-        same = key[1:] == key[:-1]
-        keep = copies > 1
-        keep[1:] |= same
-        keep[:-1] |= same
-        whole = table.slice(0, table.num_rows - 1).filter(pa.array(keep[:-1]))
-        yield from whole.select(["key", "content"]).to_batches()
-        held = table.slice(table.num_rows - 1).to_batches()[0]
-        if keep[-1]:  # its key is shared whatever follows
-            held = held.set_column(2, "copies", pa.array([2], pa.int8()))
-    if held and held.column("copies")[0].as_py() > 1:
-        yield held.select(["key", "content"])
+        if batch.num_rows:
+            table = pa.Table.from_batches([*held, batch]).combine_chunks()
+            key = table["key"].to_numpy()
+            same = np.concatenate(([False], key[1:] == key[:-1], [False]))
+            yield from table.filter(pa.array(same[1:] | same[:-1])).to_batches()
+            held = table.slice(table.num_rows - 1).to_batches()
 
 
 def _candidates(docs: DataFrame, contents: DataFrame) -> DataFrame:
@@ -186,8 +176,8 @@ def _candidates(docs: DataFrame, contents: DataFrame) -> DataFrame:
 
 
 def _surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(place, near, far): the words around the ``wanted`` paragraphs (``doc_id``, ``number``), and around few others."""
-    key = F.shiftleft("doc_id", 17).bitwiseXOR(F.col("number"))
+    """(place, near, far): the words on one side of the ``wanted`` paragraphs (``doc_id``, ``number``, ``side``), and of few others."""
+    key = F.shiftleft("doc_id", 18).bitwiseXOR(F.col("number") * 2 + F.col("side"))
     blocks = min(MAX_BLOCKS, 1 << max(10, (wanted.count() // 4).bit_length()))
     filled = docs.sparkSession.sparkContext.broadcast(build_filter(wanted, key, blocks))
 
@@ -195,16 +185,17 @@ def _surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch, texts in text_batches(batches):
             found = Paragraphs(texts)
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[found.text].astype(np.int64)
-            keep = np.flatnonzero(may_hold(filled.value, (ids << 17) ^ found.number))
-            near, far = found.around(keep)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[keep]), pa.array(found.number[keep].astype(np.int64)),
-                 *(pa.array([row.tobytes() for row in side], pa.binary()) for side in (near, far))],
-                ["doc_id", "number", "near", "far"])
+            for side in (0, 1):
+                keep = np.flatnonzero(may_hold(filled.value, (ids << 18) ^ (found.number * 2 + side)))
+                near, far = found.around(keep, side)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[keep]), pa.array(found.number[keep].astype(np.int64)), pa.array(np.full(keep.size, side, np.int32)),
+                     *(pa.array([row.tobytes() for row in words], pa.binary()) for words in (near, far))],
+                    ["doc_id", "number", "side", "near", "far"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(run, "doc_id long, number long, near binary, far binary").dropDuplicates(["doc_id", "number"])
-            .select(F.struct("doc_id", "number").alias("place"), "near", "far"))
+            .mapInArrow(run, "doc_id long, number long, side int, near binary, far binary")
+            .select(F.struct("doc_id", "number", "side").alias("place"), "near", "far"))
 
 
 def _verify(similarity: float):
@@ -230,6 +221,38 @@ def _verify(similarity: float):
     return run
 
 
+def equal_words(mine: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many words next to two paragraphs are the same, and how many there are up to the end of what is the same again
+    behind one changed, added or missing word. That part must have at least four words, or the second number is 0.
+
+    Each row holds the words beside a paragraph, nearest first, and 0 beyond its text.
+    """
+    def same(skip: np.ndarray, skip_kept: np.ndarray) -> np.ndarray:
+        a, b = (s[:, None] + np.arange(AROUND + 1) for s in (skip, skip_kept))
+        x, y = (np.take_along_axis(w, np.minimum(at, AROUND - 1), 1) for w, at in ((mine, a), (kept, b)))
+        return np.argmin((np.maximum(a, b) < AROUND) & (x == y) & (x != 0), axis=1)
+
+    none = np.zeros(len(mine), int)
+    exact = same(none, none)
+    again = np.max([same(exact + i, exact + j) * 2 + i for i, j in ((1, 1), (1, 0), (0, 1))], axis=0)
+    return exact, np.where(again // 2 > 3, exact + again % 2 + again // 2, 0)
+
+
+def _beside(batches):
+    """For each end of a run, how far the kept copy's words go on: exactly, and up to one change, in words and characters."""
+    for batch in batches:
+        near, kept, far = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, AROUND)
+                           for c in ("near", "kept_near", "far"))
+        exact, changed = equal_words(near, kept)
+        exact = np.minimum(exact, batch.column("most").to_numpy())
+        changed = np.where(batch.column("other_text").to_numpy(zero_copy_only=False), changed, 0)
+        columns = [batch.column(c) for c in ("doc_id", "run", "side")]
+        for words in (exact, changed):
+            characters = np.where(words > 0, far[np.arange(len(far)), np.maximum(words - 1, 0)], 0)
+            columns += [pa.array(words.astype(np.int64)), pa.array(characters.astype(np.int64))]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "run", "side", "more", "more_far", "changed", "changed_far"])
+
+
 @dataclass
 class Run:
     """Words ``first`` to ``last`` of a text, characters ``start`` to ``end``, and where the same words are kept."""
@@ -240,74 +263,43 @@ class Run:
     kept: tuple[int, int]  # the document and word at which the first paragraph's copy begins
     kept_end: tuple[int, int]
     documents: set[int]
+    reach: list[tuple[int, int] | None]  # word and character up to which each end goes on behind one changed word
     changed: int = 0  # shingles that differ, at most
-    ends: list[dict] = field(default_factory=list)  # its first and last paragraph
 
     def joined(self, later: Run, changed: int = 0) -> Run:
         """This run up to the end of one that follows or overlaps."""
         return Run(self.first, max(self.last, later.last), self.start, max(self.end, later.end), self.kept, later.kept_end,
-                   self.documents | later.documents, self.changed + later.changed + changed, [self.ends[0], later.ends[1]])
+                   self.documents | later.documents, [self.reach[0], later.reach[1]], self.changed + later.changed + changed)
 
 
-def _shared_words(row: dict, side: int) -> tuple[int, int]:
-    """How many words next to two paragraphs are the same, and how many there are up to the end of what is the same again
-    behind one changed, added or missing word. That part must have at least four words, or the second number is 0."""
-    a, b = (np.frombuffer(row[x], np.uint32).reshape(2, AROUND)[side] for x in ("near", "kept_near"))
-
-    def same(mine: int, kept: int) -> int:
-        size = AROUND - max(mine, kept)
-        x = a[mine:mine + size]
-        return int(np.argmin(np.append((x == b[kept:kept + size]) & (x != 0), False)))
+def _run(row: dict) -> Run:
+    """A run of repeated paragraphs with the equal words beyond its ends."""
+    head, tail, before, behind = row["head"], row["tail"], row[0], row[1]
+    last = tail["at"] + tail["words"]
+    return Run(head["at"] - before["more"], last + behind["more"], head["start"] - before["more_far"], tail["end"] + behind["more_far"],
+               (head["kept_doc"], head["kept_at"] - before["more"]),
+               (tail["kept_doc"], tail["kept_at"] + tail["kept_words"] + behind["more"]), set(row["documents"]),
+               [(head["at"] - before["changed"], head["start"] - before["changed_far"]) if before["changed"] else None,
+                (last + behind["changed"], tail["end"] + behind["changed_far"]) if behind["changed"] else None])
 
-    exact = same(0, 0)
-    if exact == AROUND:
-        return exact, 0
-    again, skipped = max((same(exact + i, exact + j), i) for i, j in ((1, 1), (1, 0), (0, 1)))
-    return exact, exact + skipped + again if again > 3 else 0
 
+def join_runs(runs_in_order: list[Run], similarity: float) -> list[Run]:
+    """Passages of one document from its runs of repeated paragraphs.
 
-def join_runs(rows: list[dict], similarity: float) -> list[Run]:
-    """Passages of one document from its repeated paragraphs, which are in order.
-
-    Neighbouring paragraphs form a run, and equal words beyond its ends are added. Two runs
-    that are kept in one document become one passage if, with all words between them counted as
+    Two runs that are kept in one document become one passage if, with all words between them counted as
     changed, its Jaccard similarity to what is kept is still reached. So do words behind a single changed one.
     """
     def alike(size: int, changed: int) -> bool:
         shingles = size - SHINGLE + 1
         return shingles - changed >= similarity * (shingles + changed)
 
-    def extend(run: Run, row: dict, side: int, beyond: int) -> None:
-        """Move an end of a run outwards by some words."""
-        far = int(np.frombuffer(row["far"], np.uint32).reshape(2, AROUND)[side, beyond - 1])
-        if side == 0:
-            run.first, run.start = row["at"] - beyond, row["start"] - far
+    exact: list[Run] = []
+    for run in runs_in_order:
+        if exact and run.first <= exact[-1].last:
+            exact[-1] = exact[-1].joined(run)
         else:
-            run.last, run.end = row["at"] + row["words"] + beyond, row["end"] + far
-
+            exact.append(run)
     found: list[Run] = []
-    for i, row in enumerate(rows):
-        kept = row["kept_doc"], row["kept_at"]
-        run = Run(row["at"], row["at"] + row["words"], row["start"], row["end"], kept,
-                  (kept[0], kept[1] + row["kept_words"]), {kept[0]})
-        run.ends = [row, row]
-        if i == 0 or rows[i - 1]["number"] + 1 != row["number"]:
-            more = _shared_words(row, 0)[0]
-            if kept[0] == row["doc_id"]:  # the kept copy stands before it in the same text
-                more = min(more, max(0, row["at"] - run.kept_end[1]))
-            if more:
-                extend(run, row, 0, more)
-                run.kept = kept[0], kept[1] - more
-        if i + 1 == len(rows) or rows[i + 1]["number"] != row["number"] + 1:
-            more = _shared_words(row, 1)[0]
-            if more:
-                extend(run, row, 1, more)
-                run.kept_end = kept[0], run.kept_end[1] + more
-        if found and run.first <= found[-1].last:
-            found[-1] = found[-1].joined(run)
-        else:
-            found.append(run)
-    exact, found = found, []
     for run in exact:
         if found and run.kept[0] == found[-1].kept_end[0] and run.kept[1] >= found[-1].kept_end[1]:
             gap = max(run.first - found[-1].last, run.kept[1] - found[-1].kept_end[1])
@@ -317,13 +309,17 @@ def join_runs(rows: list[dict], similarity: float) -> list[Run]:
                 continue
         found.append(run)
     for i, run in enumerate(found):
-        for side, row in enumerate(run.ends):
-            mine = _shared_words(row, side)[1]
-            beyond = mine - (row["at"] - run.first if side == 0 else run.last - row["at"] - row["words"])
-            free = (run.first - (found[i - 1].last if i else 0) if side == 0 else
-                    found[i + 1].first - run.last if i + 1 < len(found) else beyond)
-            if 0 < beyond <= free and row["kept_doc"] != row["doc_id"] and alike(run.last - run.first + beyond, run.changed + SHINGLE):
-                extend(run, row, side, mine)
+        before, behind = run.reach
+        if before:
+            beyond = run.first - before[0]
+            if 0 < beyond <= run.first - (found[i - 1].last if i else 0) and alike(run.last - before[0], run.changed + SHINGLE):
+                run.first, run.start = before
+                run.changed += SHINGLE
+        if behind:
+            beyond = behind[0] - run.last
+            free = found[i + 1].first - run.last if i + 1 < len(found) else beyond
+            if 0 < beyond <= free and alike(behind[0] - run.first, run.changed + SHINGLE):
+                run.last, run.end = behind
                 run.changed += SHINGLE
     return found
 
@@ -334,9 +330,10 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
 
     ``start`` and ``end`` count characters of the text, ``kept_doc_ids`` lists
     the documents with the first copies of its paragraphs. Paragraphs and passages are
-    compared by their five-word shingles. Null and empty texts have no passages; documents
-    that share a doc_id are taken for one text.
+    compared by their five-word shingles. Null and empty texts and texts without a doc_id have no
+    passages; documents that share a doc_id are taken for one text.
     """
+    docs = docs.filter("doc_id is not null")
     shared = stored(_banded(docs, *tune_bands(similarity, recall)).repartition("key").sortWithinPartitions("key")
                     .mapInArrow(_shared, "key long, content long").distinct(), "bands")
     found = stored(_candidates(docs, shared.select("content").distinct()), "paragraphs")
@@ -352,35 +349,49 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
     firsts = (clustered.groupBy("component").agg(F.min("first").alias("first"))
               .select("component", *[F.col(f"first.{c}").alias(name) for c, name in names.items()]))
     copies = join_hot(clustered.select("content", "component"), firsts, "component").drop("component")
-    order = Window.partitionBy("doc_id").orderBy("number")
-    inside = (F.lag("number").over(order) == F.col("number") - 1) & (F.lead("number").over(order) == F.col("number") + 1)
-    later = stored(join_hot(found.drop("shingles"), copies, "content").drop("content")
-                   .filter("doc_id != kept_doc or number != kept_number")
-                   .withColumn("ends", ~F.coalesce(inside, F.lit(False))), "repeats")
-
-    # Only the ends of runs are compared with what surrounds the kept copy.
-    ends = later.filter("ends").select(F.struct("doc_id", "number").alias("place"),
-                                       F.struct(F.col("kept_doc").alias("doc_id"), F.col("kept_number").alias("number")).alias("copy"))
-    wanted = ends.select("place.*").union(ends.select("copy.*")).distinct()
-    around = stored(_surroundings(docs, wanted), "surroundings")
-    beside = (join_hot(ends, around.select(F.col("place").alias("copy"), F.col("near").alias("kept_near")), "copy")
-              .join(around, "place").select("place.*", "near", "far", "kept_near"))
-    rows = later.drop("ends").unionByName(beside, allowMissingColumns=True)
+    later = (join_hot(found.drop("shingles"), copies, "content").drop("content")
+             .filter("doc_id != kept_doc or number != kept_number"))
+
+    # Neighbouring paragraphs form a run. From here on only its first and last one matter.
+    rank = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("number"))
+    whole = F.struct("number", "at", "start", "end", "words", *names.values())
+    repeats = stored(later.withColumn("run", F.col("number") - rank).groupBy("doc_id", "run").agg(
+        F.min(whole).alias("head"), F.max(whole).alias("tail"), F.collect_set("kept_doc").alias("documents")), "repeats")
+
+    # What surrounds the ends of runs is compared with what surrounds the kept copies.
+    def end_of_run(side: int, row: str) -> DataFrame:
+        other_text = F.col(f"{row}.kept_doc") != F.col("doc_id")
+        apart = F.greatest(F.expr(f"{row}.at - {row}.kept_at - {row}.kept_words"), F.lit(0))  # from a copy in the same text
+        return repeats.select(
+            "doc_id", "run", F.lit(side).alias("side"), other_text.alias("other_text"),
+            (F.lit(AROUND) if side else F.when(other_text, AROUND).otherwise(apart)).cast("long").alias("most"),
+            F.struct("doc_id", F.col(f"{row}.number").alias("number"), F.lit(side).alias("side")).alias("place"),
+            F.struct(F.col(f"{row}.kept_doc").alias("doc_id"), F.col(f"{row}.kept_number").alias("number"), F.lit(side).alias("side")).alias("copy"))
+
+    ends = end_of_run(0, "head").union(end_of_run(1, "tail"))
+    around = stored(_surroundings(docs, ends.select("place.*").union(ends.select("copy.*")).distinct()), "surroundings")
+    kept = around.select(F.col("place").alias("copy"), F.col("near").alias("kept_near")).dropDuplicates(["copy"])
+    beside = join_hot(ends, kept, "copy").drop("copy").join(around.dropDuplicates(["place"]), "place").mapInArrow(
+        _beside, "doc_id long, run long, side int, more long, more_far long, changed long, changed_far long")
+    rows = repeats.unionByName(beside, allowMissingColumns=True)
 
     def passages(batches):
         for group in runs(batches, ["doc_id"]):
-            by_number: dict[int, dict] = {}
-            for row in group.to_pylist():  # a paragraph and, for ends, what surrounds it
-                by_number.setdefault(row["number"], {}).update((k, v) for k, v in row.items() if v is not None)
-            pieces = list(by_number.values())
-            joined = [r for r in join_runs(pieces, similarity) if r.last - r.first >= min_run]
+            by_run: dict[int, dict] = {}
+            for row in group.to_pylist():  # a run, or what is beside one of its ends
+                place = by_run.setdefault(row["run"], {})
+                if row["side"] is None:
+                    place.update(row)
+                else:
+                    place[row["side"]] = row
+            joined = [r for r in join_runs([_run(row) for row in by_run.values()], similarity) if r.last - r.first >= min_run]
             if joined:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([pieces[0]["doc_id"]] * len(joined)), pa.array([r.start for r in joined]),
+                    [pa.array([group["doc_id"][0].as_py()] * len(joined)), pa.array([r.start for r in joined]),
                      pa.array([r.end for r in joined]), pa.array([r.last - r.first for r in joined]),
                      pa.array([sorted(r.documents) for r in joined])], ["doc_id", "start", "end", "words", "kept_doc_ids"])
 
-    return rows.repartition("doc_id").sortWithinPartitions("doc_id", "number").mapInArrow(
+    return rows.repartition("doc_id").sortWithinPartitions("doc_id", "run").mapInArrow(
         passages, "doc_id long, start long, end long, words long, kept_doc_ids array<long>")
 
 
