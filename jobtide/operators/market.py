@@ -81,3 +81,25 @@ def skill_pairs(skilled: DataFrame) -> DataFrame:
     return (pairs.withColumn("totals", totals).filter("skill_a != ''")
             .select("skill_a", "skill_b", "job_count",
                     F.expr("job_count * totals[''] / (totals[skill_a] * totals[skill_b])").alias("lift")))
+
+
+def listing_survival(bronze: DataFrame, skilled: DataFrame) -> DataFrame:
+    """Per skill and length in days at which postings closed: the share of postings still open after it.
+
+    A posting is listed from its first to its last sighting. If its board has no later date,
+    it may go on: it counts as at risk up to its length, but not as closed (Kaplan-Meier
+    estimate). Postings are counted by skill and length before the windows, which
+    see at most one row for each day.
+    """
+    sightings = with_keys(bronze).filter("scraped_ts is not null").withColumn("day", F.to_date("scraped_ts"))
+    boards = sightings.groupBy("source").agg(F.max("day").alias("board_last"))
+    spans = sightings.groupBy("source", "job_id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    lengths = (spans.join(boards, "source").join(skilled.filter("size(skills) > 0").select("job_id", "skills"), "job_id")
+               .select(F.explode("skills").alias("skill_name"), (F.date_diff("last", "first") + 1).cast("long").alias("days"),
+                       (F.col("last") < F.col("board_last")).alias("has_closed"))
+               .groupBy("skill_name", "days").agg(F.count(F.lit(1)).alias("postings"), F.count_if("has_closed").alias("closed")))
+    by_skill = Window.partitionBy("skill_name")
+    at_risk = F.sum("postings").over(by_skill.orderBy(F.desc("days")))
+    open_after = F.product(1 - F.col("closed") / F.col("at_risk")).over(by_skill.orderBy("days"))
+    return (lengths.withColumn("at_risk", at_risk).filter("closed > 0")
+            .select("skill_name", "days", "at_risk", "closed", open_after.alias("share_open")))

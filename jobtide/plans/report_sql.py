@@ -280,6 +280,18 @@ UNION ALL SELECT 'v_jobs_with_skills', count(*) FROM jws
 UNION ALL SELECT 'v_jobs_by_district', count(DISTINCT coalesce(district, '')) FROM silver WHERE scraped_at >= {AS_OF_MINUS_30}
 UNION ALL SELECT 'v_skill_demand_trend', count(*) FROM demand""")
 
+LISTING_SURVIVAL_SQL = _with(f"""SELECT skill_name, days, at_risk, closed,
+       product(1 - closed / at_risk) OVER (PARTITION BY skill_name ORDER BY days) AS share_open
+FROM (SELECT skill_name, days, closed, sum(n) OVER (PARTITION BY skill_name ORDER BY days DESC)::BIGINT AS at_risk
+      FROM (WITH {_SEEN_CTE},
+            spans AS (SELECT source, source_job_id, CAST(min(ts) AS DATE) AS a, CAST(max(ts) AS DATE) AS b
+                      FROM seen WHERE ts IS NOT NULL GROUP BY ALL),
+            boards AS (SELECT source, max(b) AS latest FROM spans GROUP BY source)
+            SELECT skill AS skill_name, b - a + 1 AS days, count(*) AS n, count(*) FILTER (b < latest) AS closed
+            FROM spans JOIN boards USING (source)
+            JOIN job_skill_rows ON job_id = md5(source || '_' || source_job_id) GROUP BY ALL))
+WHERE closed > 0""")
+
 _TABLE_SCOPE = (r"^https://www\.vacancynet\.example/applicant/vacancybyfunctionalarea\.jsp\?FA=("
                 + "|".join(rules.FUNCTIONAL_AREAS) + ")$")
 _CARD_SCOPE = (r"^https://adbazaar\.example/en/jobs/(" + "|".join(rules.CATEGORIES)
@@ -381,6 +393,7 @@ REPORT_SQL = {
     "district_skill_demand": DISTRICT_SKILL_DEMAND_SQL,
     "skill_pairs": SKILL_PAIRS_SQL,
     "merge_reposts": MERGE_REPOSTS_SQL,
+    "listing_survival": LISTING_SURVIVAL_SQL,
 }
 
 # Results that a job writes and reads back.

@@ -269,6 +269,11 @@ def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.skill_pairs(_skilled(spark, data_dir))
 
 
+def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which skills are hard to hire for: how long postings that name them stay listed."""
+    return M.listing_survival(bronze(spark, data_dir), _skilled(spark, data_dir))
+
+
 def merge_reposts(spark: SparkSession, data_dir: str, max_gap_days: int = 30) -> DataFrame:
     """Openings: adverts that an employer lists again under new ids, counted once."""
     return openings(bronze(spark, data_dir), max_gap_days)
@@ -288,6 +293,11 @@ def listing_page_cutoff(spark: SparkSession, data_dir: str, max_pages: int = rul
     return L.listing_page_cutoff(pages(spark, data_dir), max_pages)
 
 
+def scrape_report(spark: SparkSession, data_dir: str, max_pages: int = rules.MAX_PAGES) -> DataFrame:
+    """What each scrape run found per area or category, beside the run before."""
+    return L.scrape_report(pages(spark, data_dir), max_pages)
+
+
 def extract_table_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.extract_table_listings(pages(spark, data_dir))
 

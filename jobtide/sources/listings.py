@@ -188,8 +188,8 @@ def extract_card_listings(pages: DataFrame, host: str = rules.CARD_BOARD_HOST) -
     return unnest_listings(parse_pages(card_pages, card_host=host)).drop("ordinal")
 
 
-def page_cutoff(parsed: DataFrame, max_pages: int = rules.MAX_PAGES) -> DataFrame:
-    """Apply the card board's paging rule to parsed, in-scope pages.
+def mark_landed(parsed: DataFrame, max_pages: int = rules.MAX_PAGES) -> DataFrame:
+    """Add ``landed``: whether the card board's paging rule keeps each parsed, in-scope page.
 
     Per (scrape run, category), among pages 1..max_pages: ``e`` is the first
     page without listings and ``f`` the first failed page. A failure before
@@ -206,7 +206,12 @@ def page_cutoff(parsed: DataFrame, max_pages: int = rules.MAX_PAGES) -> DataFram
     marked = parsed.withColumn("_e", e).withColumn("_f", f)
     discarded = F.col("_f").isNotNull() & (F.col("_e").isNull() | (F.col("_f") < F.col("_e")))
     keep = in_range & ~discarded & (F.col("_e").isNull() | (F.col("page") < F.col("_e")))
-    return marked.filter(~card | keep).drop("_e", "_f")
+    return marked.withColumn("landed", F.coalesce(~card | keep, F.lit(False))).drop("_e", "_f")
+
+
+def page_cutoff(parsed: DataFrame, max_pages: int = rules.MAX_PAGES) -> DataFrame:
+    """Parsed, in-scope pages that the card board's paging rule keeps."""
+    return mark_landed(parsed, max_pages).filter("landed").drop("landed")
 
 
 def listing_page_cutoff(pages: DataFrame, max_pages: int = rules.MAX_PAGES,
@@ -229,6 +234,32 @@ def kept_pages(pages: DataFrame, max_pages: int = rules.MAX_PAGES,
     return page_cutoff(parse_pages(scoped, table_host, card_host), max_pages)
 
 
+def scrape_report(pages: DataFrame, max_pages: int = rules.MAX_PAGES,
+                  table_host: str = rules.TABLE_BOARD_HOST, card_host: str = rules.CARD_BOARD_HOST,
+                  areas=rules.FUNCTIONAL_AREAS, categories=rules.CATEGORIES) -> DataFrame:
+    """Per run and section (area or category) of its board: pages, failed and empty ones, and landed listings.
+
+    A section without any page in a run has a row of zeros. ``previous_listings`` is what the
+    board's run before landed for the section, NULL for the first run. Pages are counted before
+    any window orders the runs, so a window sees one small row for each run.
+    """
+    scoped = pages.filter(in_scope(F.col("url"), table_host, card_host, areas, categories))
+    run = ["source", "scraped_at"]
+    marked = mark_landed(parse_pages(scoped, table_host, card_host), max_pages)
+    found = (marked.groupBy(*run, F.coalesce("functional_area_id", "category").alias("section"))
+             .agg(F.count(F.lit(1)).alias("pages"), F.count_if("failed").alias("failed_pages"),
+                  F.count_if(F.col("listings") == 0).alias("empty_pages"),
+                  F.coalesce(F.sum(F.when(F.col("landed"), F.col("listings"))), F.lit(0)).alias("listings")))
+    counts = ["pages", "failed_pages", "empty_pages", "listings"]
+    sections = F.when(F.col("source") == rules.TABLE_BOARD, F.array(*map(F.lit, areas))).otherwise(F.array(*map(F.lit, categories)))
+    # A run has few sections, so all its counts fit one row, from which the missing sections are filled in.
+    whole = (found.groupBy(*run).agg(F.map_from_entries(F.collect_list(F.struct("section", F.struct(*counts)))).alias("found"))
+             .select(*run, "found", F.explode(sections).alias("section"))
+             .select(*run, "section", *[F.coalesce(F.col("found")[F.col("section")][c], F.lit(0)).alias(c) for c in counts]))
+    before = F.lag("listings").over(Window.partitionBy("source", "section").orderBy("scraped_at"))
+    return whole.withColumn("previous_listings", before)
+
+
 def landed_records(kept: DataFrame) -> DataFrame:
     """Records of kept pages: ``page_id``, ``ordinal`` and the nine raw fields."""
     return unnest_listings(kept).select("page_id", "ordinal", *RECORD_FIELDS)

@@ -89,3 +89,18 @@ def test_page_cutoff(spark):
     assert run([2, None, 4]) == []
     assert run([2, 0, None]) == [(1, 2)]
     assert run([2, 3, 4, 5]) == [(1, 2), (2, 3), (3, 4)]
+
+
+def test_scrape_report(spark):
+    first, second = "2024-05-02T02:10:00", "2024-05-03T02:10:00"
+    found = L.scrape_report(_pages(spark, [
+        (1, CARD_URL + "sales?page=1", CARD_PAGE, first), (2, CARD_URL + "sales?page=2", "<p></p>", first),
+        (3, CARD_URL + "sales?page=3", CARD_PAGE, first),  # behind an empty page, so not landed
+        (4, CARD_URL + "engineering?page=1", None, second), (5, CARD_URL + "cooking?page=1", CARD_PAGE, first),
+        (6, TABLE_URL + "1", TABLE_PAGE, first), (7, TABLE_URL + "2", None, first)])).collect()
+    assert len(found) == 15
+    rows = {(r.source, r.scraped_at, r.section): tuple(r)[3:] for r in found}
+    assert {key: row for key, row in rows.items() if any(row)} == {
+        ("adbazaar", first, "sales"): (3, 0, 1, 2, None), ("adbazaar", second, "sales"): (0, 0, 0, 0, 2),
+        ("adbazaar", second, "engineering"): (1, 1, 0, 0, 0),
+        ("vacancynet", first, "1"): (1, 0, 0, 1, None), ("vacancynet", first, "2"): (1, 1, 0, 0, None)}

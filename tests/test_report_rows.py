@@ -8,6 +8,7 @@ from jobtide.operators import gold as G
 from jobtide.operators import market as M
 from jobtide.operators import quality as Q
 from jobtide.operators import serving as V
+from jobtide.operators.silver import build_silver
 from jobtide.schemas import BRONZE, SILVER
 
 MONDAY = dt.datetime(2024, 6, 3, 2, 0)
@@ -79,3 +80,17 @@ def test_market_reports(bronze, silver):
     assert _rows(M.skill_pairs(skilled)) == [("java", "sql", 2, 2 * 5 / (3 * 3))]
     assert _rows(M.district_skill_demand(skilled, "2024-07-03")) == [
         ("Kandy", "java", 2), ("Kandy", "sql", 1), (None, "sql", 1)]
+
+
+def test_listing_survival(spark):
+    def seen(job_id, title, *days):
+        return [("adbazaar", job_id, title, "c", None, "u", None, None, f"2024-06-{day:02}T02:00:00", MONDAY, "2024-06-03")
+                for day in days]
+
+    # Lengths 1 (closed), 2 (open) and 3 (closed); the board is last seen on the 9th.
+    rows = seen("a", "Java", 3) + seen("b", "Java", 8, 9) + seen("c", "Java", 4, 6) + seen("d", "Cook", 4)
+    bronze = spark.createDataFrame(rows + rows[:2], BRONZE)
+    skilled = G.with_skills(build_silver(bronze))
+    found = _rows(M.listing_survival(bronze, skilled))
+    assert [r[:4] for r in found] == [("java", 1, 3, 1), ("java", 3, 1, 1)]
+    assert [r[4] for r in found] == pytest.approx([2 / 3, 0])
