@@ -292,6 +292,28 @@ def merge_gold_day(spark: SparkSession, bronze: DataFrame, silver_path: str, gol
     return spark.createDataFrame(report, MERGED_SCHEMA)
 
 
+def rebuild_from_pages(spark: SparkSession, pages: DataFrame, raw_root: str, bronze_path: str, silver_path: str,
+                       gold_root: str, now=None) -> int:
+    """Rebuild every layer from stored listing pages alone, as after a mended extraction rule. Returns postings written.
+
+    The pages are landed as envelopes and every envelope is ingested under the date it
+    is landed under (``undated`` for runs without a valid time), in one pass over all dates.
+    Bronze, silver and gold are replaced whole. ``raw_root`` must be a new folder, and no stream may have
+    added to ``bronze_path``, as their rows would outlive the rebuild.
+    """
+    for path in (raw_root, B.streamed_path(bronze_path)):
+        if FS.exists(spark, path):
+            raise ValueError(f"{path} holds rows that do not come from the pages; choose new folders")
+    land_raw_listings(spark, pages, raw_root)
+    parsed = R.fail_on_invalid(R.parse_envelopes(R.scan_raw_envelopes(spark, raw_root)))
+    date = ["_ingestion_date"]
+    records = R.unnest_records(parsed.withColumn(*date, R.file_date(F.col("file_path"))), date)
+    B.write_bronze(B.conform_bronze(records, date).withColumn("_ingested_at", B.clock(now)), bronze_path, every_date=True)
+    rows = build_silver(spark, B.scan_bronze(spark, bronze_path), silver_path, now=now)
+    build_gold(spark, Y.scan_silver(spark, silver_path), gold_root)
+    return rows
+
+
 def read_gold(spark: SparkSession, gold_root: str) -> dict[str, DataFrame]:
     return {name: Y.scan_gold(spark, gold_root, name) for name in GOLD_TABLES}
 

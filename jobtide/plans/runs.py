@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators import gold as G
+from jobtide.operators.serving import jobs_with_skills
 from jobtide.plans import jobs
 from jobtide.plans.reports import _as_of, load_table, silver
 from jobtide.schemas import RECORD_FIELDS
@@ -74,6 +75,15 @@ def build_gold(spark: SparkSession, data_dir: str, gold_root: str | None = None)
     return jobs.build_gold(spark, silver(spark, data_dir), gold_root)
 
 
+def rebuild_from_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild all layers from the stored pages under ``root``; returns the new postings with their skills."""
+    configure(spark)
+    root = root or scratch_path(spark, "rebuilt")
+    jobs.rebuild_from_pages(spark, load_table(spark, data_dir, "listing_pages"), scratch_path(spark, "raw"),
+                            f"{root}/bronze", f"{root}/silver", f"{root}/gold")
+    return jobs_with_skills(Y.scan_silver(spark, f"{root}/silver"))
+
+
 def split_serving_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Split what the serving tables would hold; returns the refused rows with the rules they break."""
     configure(spark)

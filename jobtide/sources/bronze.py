@@ -60,12 +60,13 @@ def stamp_ingestion(records: DataFrame, run_date: str, now=None) -> DataFrame:
     return records.withColumns({"_ingested_at": clock(now), "_ingestion_date": F.lit(run_date)})
 
 
-def write_bronze(df: DataFrame, path: str) -> int:
+def write_bronze(df: DataFrame, path: str, every_date: bool = False) -> int:
     """Write bronze rows partitioned by ingestion date and source; returns the rows written.
 
     The rows of every ingestion date present in ``df`` are replaced, also those
     of sources that are absent now; other dates, and all of them when there
-    are no new rows, stay as they are.
+    are no new rows, stay as they are. With ``every_date`` the new rows take the
+    place of the whole table, and dates without any end up empty.
     """
     spark = df.sparkSession
     written = Observation("bronze")
@@ -81,7 +82,7 @@ def write_bronze(df: DataFrame, path: str) -> int:
     dates = {date for date, _ in parts}
     nothing = spark.createDataFrame([], BRONZE).drop(*PARTITION_COLUMNS)
     for part, folder in FS.partition_folders(spark, path, PARTITION_COLUMNS).items():
-        if part[0] in dates and part not in parts:
+        if (every_date or part[0] in dates) and part not in parts:
             nothing.write.mode("overwrite").parquet(folder)
     return found.get("rows") or 0
 

@@ -440,3 +440,25 @@ def test_backfill_stopped_before_recording_progress(spark, workdir, monkeypatch)
     statuses = {r.run_date: (r.status, r.rows_written) for r in jobs.backfill_bronze(*args).collect()}
     assert statuses == {f"2024-05-0{d}": ("written", d) for d in (1, 2, 3)}
     assert B.scan_bronze(spark, f"{workdir}/b").count() == 6
+
+
+def test_rebuild_from_pages_replaces_every_layer(spark, data_root, workdir):
+    pages = reports.pages(spark, f"{data_root}/sf0.001")
+    layers = [f"{workdir}/{name}" for name in ("bronze", "silver", "gold")]
+
+    def rebuild(some, name):
+        count = jobs.rebuild_from_pages(spark, some, f"{workdir}/{name}", *layers)
+        rows = {r.job_id: (r.title, r.scraped_at) for r in Y.scan_silver(spark, layers[1]).collect()}
+        assert count == len(rows)
+        return rows, B.scan_bronze(spark, layers[0]).count()
+
+    landed = reports.scrape_report(spark, f"{data_root}/sf0.001").agg({"listings": "sum"}).first()[0]
+    all_rows, sightings = rebuild(pages, "raw-1")
+    assert all_rows and sightings == landed
+    assert rebuild(pages, "raw-2") == (all_rows, landed)
+    last = pages.agg({"scraped_at": "max"}).first()[0]
+    fewer, left = rebuild(pages.filter(F.col("scraped_at") < last[:10]), "raw-3")
+    assert left < landed and fewer.keys() <= all_rows.keys()
+    assert jobs.read_gold(spark, layers[2])["fact_daily_jobs"].agg({"job_count": "sum"}).first()[0] == len(fewer)
+    with pytest.raises(ValueError):
+        rebuild(pages, "raw-1")
