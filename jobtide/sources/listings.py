@@ -2,7 +2,7 @@
 
 Pages are filtered on their URL (pushed to the Parquet scan where possible)
 and pruned to the four needed columns before any HTML is parsed. Parsing
-runs per Arrow batch in ``mapInArrow`` with the standard-library parser in
+runs in ``mapInArrow``, a few pages at a time, with the standard-library parser in
 :mod:`jobtide.sources.markup`; it yields one row per page carrying its
 record count and records, so the paging rule can see empty pages before the
 records are unnested.
@@ -46,6 +46,10 @@ PARSED_PAGE = T.StructType(list(PAGE_FIELDS.fields) + [
 ])
 
 
+# Pages whose texts and records a task holds as Python objects at once.
+PAGES_AT_ONCE = 64
+
+
 def table_url_prefix(host: str = rules.TABLE_BOARD_HOST) -> str:
     return f"{host}{rules.TABLE_BOARD_LISTING_PATH}?FA="
 
@@ -113,7 +117,8 @@ def _parse_batches(table_host: str, card_host: str):
     passthrough = [f.name for f in PAGE_FIELDS.fields]
 
     def run(batches):
-        for batch in batches:
+        for batch in (whole.slice(start, PAGES_AT_ONCE) for whole in batches
+                      for start in range(0, whole.num_rows, PAGES_AT_ONCE)):
             layouts = batch.column("layout").to_pylist()
             htmls = batch.column("html").to_pylist()
             counts, records = [], []

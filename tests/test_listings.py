@@ -1,5 +1,8 @@
 """Listing extraction, crawl scope and the card-board page cutoff."""
 
+import gc
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from jobtide.sources import listings as L
@@ -41,6 +44,26 @@ def test_nested_and_script_text():
     assert rows == [(0, "5", "AB", "in", "x?VacancyID=5")]
 
 
+def test_parsed_trees_are_freed_at_once():
+    gc.collect()
+    gc.disable()
+    try:
+        markup.table_rows(TABLE_PAGE, "h")
+        markup.card_rows(CARD_PAGE, "h")
+        assert not any(isinstance(x, markup.Element) for x in gc.get_objects())
+    finally:
+        gc.enable()
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    names = [f.name for f in L.PAGE_FIELDS.fields]
+    rows = [dict.fromkeys(names) | {"page_id": i, "layout": "card", "html": CARD_PAGE if i % 2 else None} for i in range(150)]
+    out = list(L._parse_batches("h", "h")([pa.RecordBatch.from_pylist(rows)]))
+    assert [x for batch in out for x in batch.column("page_id").to_pylist()] == list(range(150))
+    assert [x for batch in out for x in batch.column("listings").to_pylist()] == [None, 2] * 75
+    assert max(batch.num_rows for batch in out) <= L.PAGES_AT_ONCE
+
+
 def _pages(spark, rows):
     return spark.createDataFrame(rows, "page_id long, url string, html string, scraped_at string")
 
