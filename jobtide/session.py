@@ -15,7 +15,8 @@ from pyspark.sql import Observation, SparkSession
 
 # Settings every job relies on. Adaptive execution coalesces small shuffles
 # and splits skewed partitions at run time, so shuffle partition counts are
-# not hard-coded per job.
+# not hard-coded per job. Python tasks get their rows in batches of limited
+# size, as a fixed number of listing pages or documents may be of any size.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +24,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
