@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide import functions as J
-from jobtide.operators.silver import TIE_BREAK_COLUMNS, keep_latest, with_keys
+from jobtide.operators.silver import TIE_BREAK_COLUMNS, with_keys
 
 VERSION_COLUMNS = ["job_id", "version", *TIE_BREAK_COLUMNS, "valid_from", "valid_to"]
 MICROS_PER_DAY = 86_400_000_000
@@ -30,10 +30,13 @@ def posting_history(bronze: DataFrame, stretch_days: int = 14) -> DataFrame:
     stretches of that length, then the first run of a stretch is dropped if it
     goes on from the stretch before.
     """
-    timed = with_keys(bronze).filter("scraped_ts is not null")
-    states = keep_latest(timed, ["job_id", "scraped_ts"]).select(
+    timed = with_keys(bronze).select(
         "job_id", F.col("scraped_ts").alias("valid_from"), F.struct(*TIE_BREAK_COLUMNS).alias("state"),
-        F.floor(F.unix_micros("scraped_ts") / F.lit(stretch_days * MICROS_PER_DAY)).alias("stretch"))
+        F.floor(F.unix_micros("scraped_ts") / F.lit(stretch_days * MICROS_PER_DAY)).alias("stretch")).filter("stretch is not null")
+    # Sightings are shuffled once: every step within a stretch has the same groups and order.
+    sorted_rows = Window.partitionBy("job_id", "stretch").orderBy("valid_from", "state")
+    states = (timed.withColumn("previous", F.lag("valid_from").over(sorted_rows))
+              .filter("previous is null or previous != valid_from").drop("previous"))
     within = Window.partitionBy("job_id", "stretch").orderBy("valid_from")
     starts = (states.withColumn("before", F.lag(F.struct("state")).over(within))
               .filter(~F.col("before").eqNullSafe(F.struct("state")))
@@ -73,13 +76,15 @@ def openings(bronze: DataFrame, max_gap_days: int = 30) -> DataFrame:
     gap = max_gap_days * MICROS_PER_DAY
     first_last = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     # Raw texts are grouped first: text rules then run once for all sightings of a posting.
-    raw = (with_keys(bronze).filter("scraped_ts is not null")
-           .groupBy("title", "company", "job_id", F.floor(F.unix_micros("scraped_ts") / F.lit(gap)).alias("stretch"))
+    # Texts that the rules turn into NULL are left out before, and so are rows without a time, by their stretch:
+    # both sides of the join below then read the same rows, which are prepared once.
+    raw = (with_keys(bronze.filter("trim(company) != '' and trim(title) != ''"))
+           .withColumn("stretch", F.floor(F.unix_micros("scraped_ts") / F.lit(gap))).filter("stretch is not null")
+           .groupBy("title", "company", "job_id", "stretch")
            .agg(F.min("scraped_ts").alias("first_seen"), F.max("scraped_ts").alias("last_seen")))
     key = ["company_normalized", "title_normalized"]
     seen = (raw.select(J.normalize_company(J.trim_spaces("company")).alias(key[0]),
                        J.normalize_title(J.trim_spaces("title")).alias(key[1]), "job_id", "stretch", "first_seen", "last_seen")
-            .filter(f"{key[0]} is not null and {key[1]} is not null")
             .groupBy(*key, "stretch", "job_id").agg(*first_last))
     in_order = Window.partitionBy(*key).orderBy("stretch")
     pause = F.unix_micros("first_seen") - F.unix_micros(F.lag("last_seen").over(in_order))
