@@ -127,6 +127,13 @@ def stored_silver(winners: DataFrame, now=None) -> DataFrame:
     return cleaned.withColumns({"scraped_at": F.col("scraped_ts"), "processed_at": _clock(now)}).select(*STORED_SILVER.names)
 
 
+def latest_stored(stored: DataFrame) -> DataFrame:
+    """Of stored rows of the same posting, the one made from the winning sighting; of equal ones, the first processed."""
+    ties = [F.col(f"raw.{c}" if c in RAW_VALUES else c).asc_nulls_first() for c in [*TIE_BREAK_COLUMNS, "scraped_at"]]
+    w = Window.partitionBy("job_id").orderBy(F.col("scraped_at").desc_nulls_last(), *ties, "processed_at")
+    return stored.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+
+
 def winners_of(stored: DataFrame) -> DataFrame:
     """The winning raw sightings that stored silver rows were made from."""
     raw = {name: F.col(f"raw.{name}") for name in RAW_VALUES}

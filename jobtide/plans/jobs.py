@@ -215,6 +215,15 @@ def merge_into_silver(spark: SparkSession, new_rows: DataFrame, silver_path: str
     return n_changed
 
 
+def add_to_silver(new_rows: DataFrame, silver_path: str, now=None) -> None:
+    """Upsert raw sightings into silver without reading it, so that the cost is that of the new rows.
+
+    The latest of the new sightings of each posting is stored beside what is there, and
+    readers take the latest of all. Adding rows again changes nothing for them.
+    """
+    Y.upsert_silver(S.stored_silver(S.keep_latest(S.with_keys(new_rows)), now), silver_path)
+
+
 def merge_silver_day(spark: SparkSession, bronze: DataFrame, silver_path: str, run_date: str,
                      now=None) -> int:
     """Upsert one ingestion date of bronze into silver."""

@@ -4,7 +4,9 @@ A table is a folder of versions. Replacing it writes a new ``base-*`` folder
 and upserting it adds a small ``changes-*`` folder with the changed rows only;
 nothing that was there is touched. A folder counts once Spark has marked it
 complete, so a write that fails leaves the table as it was. Readers take the
-latest complete base and, for keyed tables, the last change of each key. After a
+latest complete base and, for keyed tables, the last change of each key; of
+silver, the row made from each posting's latest sighting, so sightings can be added
+to it unseen. After a
 set number of changes the current rows become a new base, so a reader never has
 to open more. Folders older than the latest base are no longer read and may be
 removed by whoever keeps the storage.
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobtide.operators.silver import latest_stored
 from jobtide.schemas import GOLD_KEYS, GOLD_SCHEMAS, SILVER_COLUMNS, STORED_SILVER
 from jobtide.sources import files as FS
 
@@ -69,10 +72,10 @@ def scan_table(spark: SparkSession, path: str, schema: T.StructType, key: list[s
 
 
 def fold_changes(spark: SparkSession, path: str, schema: T.StructType, key: list[str],
-                 partition_by: list[str] | None = None, after: int = 16) -> None:
+                 after: int = 16) -> None:
     """Make a table's current rows its new base once ``after`` changes have been added to the old one."""
     if len(_current_folders(spark, path)[1]) >= after:
-        write_table(scan_table(spark, path, schema, key), path, partition_by)
+        write_table(scan_table(spark, path, schema, key), path)
 
 
 def matching(rows: DataFrame, others: DataFrame, key: list[str], how: str = "left_semi") -> DataFrame:
@@ -87,14 +90,21 @@ def write_silver(silver: DataFrame, path: str) -> None:
 
 
 def upsert_silver(rows: DataFrame, path: str) -> None:
-    """Insert or replace postings by ``job_id``."""
+    """Add postings, one row per ``job_id``; each counts if no stored row was made from a later sighting."""
     upsert_table(rows.select(*STORED_SILVER.names), path)
-    fold_changes(rows.sparkSession, path, STORED_SILVER, ["job_id"], ["district"])
+    spark = rows.sparkSession
+    if len(_current_folders(spark, path)[1]) >= 16:
+        write_silver(scan_stored_silver(spark, path), path)
 
 
 def scan_stored_silver(spark: SparkSession, path: str) -> DataFrame:
     """Silver with the raw values that each row was made from; a NULL district reads back as NULL."""
-    return scan_table(spark, path, STORED_SILVER, ["job_id"])
+    latest, changes = _current_folders(spark, path)
+    read = spark.read.schema(STORED_SILVER)
+    base = read.parquet(f"{path.rstrip('/')}/{latest}").select(*STORED_SILVER.names)
+    if not changes:
+        return base
+    return latest_stored(base.unionByName(read.parquet(*[f"{path.rstrip('/')}/{f}" for f in changes])))
 
 
 def scan_silver(spark: SparkSession, path: str) -> DataFrame:

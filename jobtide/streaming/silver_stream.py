@@ -1,8 +1,8 @@
 """Keep silver current from a bronze stream by upserting the latest sighting of each posting.
 
-Each micro-batch is merged with :func:`jobtide.plans.jobs.merge_into_silver`:
-its sightings compete with the stored winning sighting of each posting under
-the same order as a full rebuild. Latest-wins merging is idempotent and
+Each micro-batch is added with :func:`jobtide.plans.jobs.add_to_silver`, which
+does not read what is stored: sightings of a posting compete when silver is read,
+under the same order as in a full rebuild. Latest-wins merging is idempotent and
 order-independent, so a micro-batch replayed after a restart, or a late row
 arriving after a newer sighting, changes nothing unless it wins. The
 source's progress lives in the query checkpoint.
@@ -26,7 +26,7 @@ def start_silver_upsert(bronze_stream: DataFrame, silver_path: str, checkpoint:
     trigger = trigger or {"availableNow": True}
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        jobs.merge_into_silver(batch.sparkSession, batch, silver_path, now=now)
+        jobs.add_to_silver(batch, silver_path, now)
 
     return (bronze_stream.writeStream
             .foreachBatch(upsert)

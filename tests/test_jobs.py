@@ -15,6 +15,7 @@ from jobtide.schemas import BRONZE, RAW_FILES, SILVER_COLUMNS
 from jobtide.sources import bronze as B
 from jobtide.sources import layers as Y
 from jobtide.sources import raw as R
+from jobtide.streaming.silver_stream import start_silver_upsert
 
 # A made-up record for the test.
 REC = {"source": "vacancynet", "source_job_id": "1", "title": "Dev", "company": "A", "job_url": "u",
@@ -314,6 +315,24 @@ def test_readers_open_a_bounded_number_of_changes(spark, workdir):
     assert [r.title for r in Y.scan_silver(spark, path).collect()] == ["t20"] and max(opened) <= 17
 
 
+def test_sightings_are_added_without_reading_silver(spark, workdir, monkeypatch):
+    path = f"{workdir}/silver"
+    days = [_sighting("1", "new", 3), _sighting("1", "late", 2), _sighting("1", "new", 3), _sighting("2", "other", 1)]
+    jobs.build_silver(spark, spark.createDataFrame([_sighting("1", "old", 1)], BRONZE), path)
+    source = f"{workdir}/source"
+    for row in days:  # a file, and so a batch, for each
+        spark.createDataFrame([row], BRONZE).coalesce(1).write.mode("append").parquet(source)
+
+    def stop(*args):
+        raise RuntimeError("read the stored silver")
+
+    monkeypatch.setattr(Y, "scan_stored_silver", stop)
+    stream = spark.readStream.schema(BRONZE).option("maxFilesPerTrigger", 1).parquet(source)
+    start_silver_upsert(stream, path, f"{workdir}/progress", now="2024-06-01").awaitTermination()
+    monkeypatch.undo()
+    assert sorted(r.title for r in Y.scan_silver(spark, path).collect()) == ["new", "other"]
+
+
 def _same_gold(spark, root, bronze):
     """Whether stored gold equals gold built from scratch; returns the rows of each table."""
     rebuilt = jobs.gold_frames(G.with_skills(S.build_silver(bronze)))
