@@ -30,7 +30,7 @@ from jobtide.operators import serving as V
 from jobtide.operators import silver as S
 from jobtide.operators.history import openings
 from jobtide.schemas import BRONZE, LISTING_PAGES, RAW_FILES
-from jobtide.session import configure
+from jobtide.session import configure, limit_split_size
 from jobtide.sources import jdbc as X
 from jobtide.sources import listings as L
 
@@ -44,6 +44,7 @@ TABLE_SCHEMAS = {
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with the table's declared schema."""
     configure(spark)
+    limit_split_size(spark)
     schema = TABLE_SCHEMAS[name]
     df = spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     return df.select(*[f.name for f in schema.fields])

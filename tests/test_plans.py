@@ -1,7 +1,10 @@
 """Physical plan shape: native expressions, map-side top-1, partition pruning, top-k paging."""
 
+import re
+
 from jobtide.operators import gold as G
 from jobtide.operators import serving as V
+from jobtide.operators.history import posting_history
 from jobtide.plans import reports
 from jobtide.sources import bronze as B
 
@@ -35,3 +38,22 @@ def test_bronze_date_is_a_partition_filter(spark, data_root, workdir):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(_ingestion_date" in text or "PartitionFilters: [" in text
     assert "_ingestion_date" in text.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+
+
+def test_tasks_read_small_splits_of_stored_tables(spark, data_root):
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    try:
+        for given, used in (("128m", "32m"), ("16m", "16m")):
+            spark.conf.set(key, given)
+            reports.bronze(spark, f"{data_root}/sf0.001")
+            assert spark.conf.get(key) == used
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_history_shuffles_sightings_once(spark, data_root):
+    plan = _plan(posting_history(reports.bronze(spark, f"{data_root}/sf0.001")))
+    # Both sides of its join read the same sightings in the same order, and no other step deals out whole rows.
+    scans = [line.split("FileScan", 1)[1].split("DataFilters", 1)[1] for line in plan.splitlines() if "FileScan" in line]
+    assert len({re.sub(r"#\d+L?", "", line) for line in scans}) == 1 and plan.count("Exchange hashpartitioning") <= 4
