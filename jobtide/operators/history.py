@@ -83,8 +83,10 @@ def openings(bronze: DataFrame, max_gap_days: int = 30) -> DataFrame:
            .groupBy("title", "company", "job_id", "stretch")
            .agg(F.min("scraped_ts").alias("first_seen"), F.max("scraped_ts").alias("last_seen")))
     key = ["company_normalized", "title_normalized"]
-    seen = (raw.select(J.normalize_company(J.trim_spaces("company")).alias(key[0]),
-                       J.normalize_title(J.trim_spaces("title")).alias(key[1]), "job_id", "stretch", "first_seen", "last_seen")
+    # No name is NULL by now. Said so, a join on them needs no test for it, which would run the text rules on every sighting.
+    seen = (raw.select(F.coalesce(J.normalize_company(J.trim_spaces("company")), F.lit("")).alias(key[0]),
+                       F.coalesce(J.normalize_title(J.trim_spaces("title")), F.lit("")).alias(key[1]),
+                       "job_id", "stretch", "first_seen", "last_seen")
             .groupBy(*key, "stretch", "job_id").agg(*first_last))
     in_order = Window.partitionBy(*key).orderBy("stretch")
     pause = F.unix_micros("first_seen") - F.unix_micros(F.lag("last_seen").over(in_order))

@@ -2,10 +2,13 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from jobtide.operators import gold as G
 from jobtide.operators import serving as V
-from jobtide.operators.history import posting_history
+from jobtide.operators.history import openings, posting_history
 from jobtide.plans import reports
+from jobtide.schemas import RECORD_FIELDS
 from jobtide.sources import bronze as B
 
 
@@ -57,3 +60,10 @@ def test_history_shuffles_sightings_once(spark, data_root):
     # Both sides of its join read the same sightings in the same order, and no other step deals out whole rows.
     scans = [line.split("FileScan", 1)[1].split("DataFilters", 1)[1] for line in plan.splitlines() if "FileScan" in line]
     assert len({re.sub(r"#\d+L?", "", line) for line in scans}) == 1 and plan.count("Exchange hashpartitioning") <= 4
+
+
+def test_openings_clean_texts_after_grouping_them(spark):
+    bronze = spark.range(1).select(*[F.nullif("id", F.lit(-1)).cast("string").alias(name) for name in RECORD_FIELDS])
+    filters = [line for line in _plan(openings(bronze)).splitlines() if "Filter " in line]
+    # Of each sighting only the scrape time is parsed; the rules for titles and employers name "urgent" and "ltd".
+    assert filters and not any("urgent" in line or "ltd" in line for line in filters)
